@@ -34,7 +34,7 @@ def save_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str | list) -> None:
     """Replace only the partitions present in `df`; other partitions of the table stay.
 
     Uses dynamic partition overwrite, so a rerun rewrites the same partition
@@ -45,7 +45,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     before = spark.conf.get(key, "static")
     spark.conf.set(key, "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
+        df.write.mode("overwrite").partitionBy(*cols).parquet(path)
     finally:
         spark.conf.set(key, before)
 
@@ -53,3 +54,4 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 def log(spark: SparkSession, message: str) -> None:
     """Record a job message in the driver's log, tagged with the Spark application id."""
     logging.getLogger("dasymetry").info("[%s] %s", spark.sparkContext.applicationId, message)
+
