@@ -59,7 +59,7 @@ def release_manifest(spark: SparkSession, base: str, out: str | None = None) ->
     return manifest
 
 
-def publish_upsert(spark: SparkSession, base: str, cutoff: str = "2019-01-01 00:00:00",
+def publish_upsert(spark: SparkSession, base: str, cutoff: str = "2019-01-01T00:00:00Z",
                    store: str | None = None) -> DataFrame:
     """Apply the uploads from `cutoff` on to the files published before it, replacing by name."""
     up = _uploads(spark, base)
