@@ -47,10 +47,12 @@ class Estimate:
 
 
 def build_estimate(parcels: DataFrame, bg_facts: DataFrame, tract_facts: DataFrame, regions: DataFrame,
-                   config: MeasureConfig = DEFAULT_CONFIG, cell_size: float = DEFAULT_CELL_SIZE) -> Estimate:
+                   config: MeasureConfig = DEFAULT_CONFIG, cell_size: float = DEFAULT_CELL_SIZE,
+                   region_source: str = "mercator") -> Estimate:
+    """All intermediate tables of one run; `region_source` is 'mercator' (EPSG:3857 metres) or 'lonlat'."""
     facts = selected_facts(bg_facts, tract_facts, config)
     totals = zone_unit_totals(parcels)
-    layer = region_layer(regions)
+    layer = region_layer(regions, region_source)
     shapes = parcel_shapes(parcels.select("parcel_id", "block_geoid", "units", "geom_wkt"))
     assigned = assign_region(spatial_join_intersects(shapes, layer, cell_size))
     eligible = I.eligible_blocks(drop_unassigned(assigned), facts)
