@@ -110,3 +110,46 @@ def region_meets_parcel(region_json: Column, wkt: Column) -> Column:
 def region_pair_relation(a_json: Column, b_json: Column) -> Column:
     """'overlap', 'touch' or NULL (the shapes do not meet) for two coords JSON texts."""
     return _udf("region_pair_relation", _region_pair_relation, "string")(a_json, b_json)
+
+
+MATCHES_TYPE = ("struct<hits:array<struct<region_ord:bigint, region_name:string>>, region_ord:bigint, "
+                "region_name:string, n_matches:int>")
+_INDEXES: dict = {}
+
+
+def _index_for(bc):
+    idx = _INDEXES.get(bc.id)
+    if idx is None:
+        if len(_INDEXES) > 8:
+            _INDEXES.clear()
+        idx = _INDEXES[bc.id] = S.RegionIndex(bc.value)
+    return idx
+
+
+def region_matcher(spark, regions: list):
+    """A column function: the regions (broadcast, size-checked by the caller) meeting each parcel WKT.
+
+    Returns struct(hits, region_ord, region_name, n_matches): every meeting
+    (region_ord, region_name), the last one in layer order, and the count.
+    Parcels with unusable geometry or no match get an empty list.
+    """
+    from dasymetry.session import ship_package
+
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(regions)
+
+    def match(wkt: pd.Series) -> pd.DataFrame:
+        index = _index_for(bc)
+        rows = []
+        for w in wkt.tolist():
+            status, _, parts = S.parse_wkt(w)
+            hits = index.matches(S.Shape(parts)) if status == "ok" else []
+            if hits:
+                rows.append(([{"region_ord": o, "region_name": n} for o, n in hits], hits[-1][0], hits[-1][1],
+                             len(hits)))
+            else:
+                rows.append(([], None, None, 0))
+        return pd.DataFrame(rows, columns=["hits", "region_ord", "region_name", "n_matches"]).astype(
+            {"region_ord": "Int64", "n_matches": "Int32"})
+
+    return F.pandas_udf(match, MATCHES_TYPE).asNondeterministic()

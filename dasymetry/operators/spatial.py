@@ -1,7 +1,15 @@
 """Distributed spatial join of parcels and neighbourhood polygons.
 
+Two plans, chosen after measuring the region layer:
+
+* Broadcast index (layer within MAX_BROADCAST_VERTICES): the layer is sent
+  to every executor once, each Python worker builds a grid index of it, and
+  every task tests its own parcel rows. No parcel row is shuffled, so a hot
+  block or cell costs nothing extra.
+* Grid equi-join (any layer size), described below.
+
 Spark has no spatial index, and a bare box predicate plans as a nested-loop
-join. The join is therefore written as an equi-join on grid cells:
+join. The fallback join is therefore written as an equi-join on grid cells:
 
 1. each shape's bounding box is exploded into the grid cells it covers;
 2. parcel cells join region cells on the cell id; a pair is kept only in the
@@ -23,7 +31,7 @@ from pyspark.sql import functions as F
 
 from dasymetry.functions import geometry as G
 from dasymetry.functions.columns import strict_sum
-from dasymetry.functions.udfs import parcel_geometry, region_meets_parcel, region_pair_relation
+from dasymetry.functions.udfs import parcel_geometry, region_matcher, region_meets_parcel, region_pair_relation
 
 PARCEL_KEY = ["parcel_id", "block_geoid", "geom_wkt"]
 
@@ -136,6 +144,66 @@ def spatial_join_intersects(shapes: DataFrame, layer: DataFrame, cell_size: floa
             .select("region_ord", "region_name", *PARCEL_KEY, *carry))
 
 
+def layer_fits_broadcast(stats: dict) -> bool:
+    return stats["vertices"] <= MAX_BROADCAST_VERTICES
+
+
+def match_regions(rows: DataFrame, layer: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame | None:
+    """Adds `m` (meeting regions and the winner) to each row's `geom_wkt`, or None if the layer is too big.
+
+    The region layer is measured first; only when its vertex count is within
+    MAX_BROADCAST_VERTICES is it collected and broadcast, and each task then
+    tests its own parcel rows against a grid index of the regions, with no
+    shuffle of the parcel table at all.
+    """
+    stats = layer_stats(layer, cell_size)
+    check_unique_order(stats)
+    if not layer_fits_broadcast(stats):
+        return None
+    regions = [tuple(r) for r in layer.where(F.col("coords").isNotNull())
+               .select("region_ord", "region_name", "coords_json").collect()]
+    matcher = region_matcher(rows.sparkSession, regions)
+    return rows.withColumn("m", matcher(F.col("geom_wkt")))
+
+
+def intersecting_pairs(parcels: DataFrame, layer: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """Distinct (region, parcel shape) pairs that meet: broadcast index when the layer is small, else grid join."""
+    keys = parcels.select(*PARCEL_KEY).where(F.col("geom_wkt").isNotNull()).distinct()
+    matched = match_regions(keys, layer, cell_size)
+    if matched is None:
+        return spatial_join_intersects(parcel_shapes(parcels), layer, cell_size, carry=())
+    return (matched.select(*PARCEL_KEY, F.explode("m.hits").alias("h"))
+            .select("h.region_ord", "h.region_name", *PARCEL_KEY))
+
+
+def assigned_shapes(parcels: DataFrame, layer: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """Winner region per distinct parcel shape (see `assign_region`), with its units and row count."""
+    keyed = (parcels.where(F.col("geom_wkt").isNotNull()).groupBy(*PARCEL_KEY)
+             .agg(strict_sum("units").alias("units"), F.count(F.lit(1)).alias("n_rows")))
+    matched = match_regions(keyed, layer, cell_size)
+    if matched is None:
+        return assign_region(spatial_join_intersects(parcel_shapes(parcels), layer, cell_size))
+    return (matched.where(F.col("m.n_matches") > 0)
+            .select(*PARCEL_KEY, F.col("m.region_ord").alias("region_ord"), F.col("m.region_name").alias("region_name"),
+                    F.col("m.n_matches").alias("n_matches"), "units", "n_rows"))
+
+
+def assigned_rows(parcels: DataFrame, layer: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """Every parcel row that reaches a named region: block_geoid, region_name, units, n_rows (=1).
+
+    With a broadcastable layer this is a map-only step over the parcel table;
+    repeated rows are tested again instead of being shuffled together first.
+    """
+    rows = parcels.select("parcel_id", "block_geoid", "units", "geom_wkt").where(F.col("geom_wkt").isNotNull())
+    matched = match_regions(rows, layer, cell_size)
+    if matched is None:
+        named = drop_unassigned(assigned_shapes(parcels, layer, cell_size))
+        return named.select("block_geoid", "region_name", "units", "n_rows")
+    return (matched.where(F.col("m.region_name").isNotNull())
+            .select("block_geoid", F.col("m.region_name").alias("region_name"), "units",
+                    F.lit(1).cast("bigint").alias("n_rows")))
+
+
 def assign_region(pairs: DataFrame, carry=("units", "n_rows")) -> DataFrame:
     """Each parcel shape's region: the meeting polygon latest in layer order.
 

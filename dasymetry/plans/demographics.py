@@ -18,8 +18,6 @@ Steps (every one a DataFrame operation):
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,38 +25,66 @@ from dasymetry.config import DEFAULT_CONFIG, MeasureConfig
 from dasymetry.functions.columns import prefix, safe_div, strict_sum
 from dasymetry.operators import indicators as I
 from dasymetry.operators.allocate import zone_unit_totals
-from dasymetry.operators.spatial import (DEFAULT_CELL_SIZE, assign_region, drop_unassigned, parcel_shapes,
-                                         region_layer, spatial_join_intersects)
+from dasymetry.operators.spatial import (DEFAULT_CELL_SIZE, assigned_rows, assigned_shapes, drop_unassigned,
+                                         region_layer)
 from dasymetry.sources.facts import selected_facts
+from dasymetry.session import shared_dir
 from dasymetry.sources.tables import OUTPUT_COLUMNS
 
 
-@dataclass
 class Estimate:
-    """Intermediate tables of one estimate run (all lazy DataFrames)."""
-
-    facts: DataFrame
-    totals: DataFrame
-    layer: DataFrame
-    assigned: DataFrame
-    eligible: DataFrame
-    crosswalk: DataFrame
-    sums: DataFrame
+    """Intermediate tables of one estimate run, built lazily on first use.
+
+    The crosswalk and the region sums are small (zones x regions, regions x
+    measure-years) but feed several later steps; each is checkpointed once
+    into the shared checkpoint folder, so the spatial join upstream of them
+    runs once and later steps start from a short lineage.
+    """
+
+    def __init__(self, parcels: DataFrame, bg_facts: DataFrame, tract_facts: DataFrame, regions: DataFrame,
+                 config: MeasureConfig = DEFAULT_CONFIG, cell_size: float = DEFAULT_CELL_SIZE,
+                 region_source: str = "mercator"):
+        self.parcels, self.regions, self.config, self.cell_size = parcels, regions, config, cell_size
+        self.facts = selected_facts(bg_facts, tract_facts, config)
+        self.totals = zone_unit_totals(parcels)
+        self.layer = region_layer(regions, region_source)
+        self._cache: dict = {}
+
+    def _once(self, name, build):
+        if name not in self._cache:
+            self._cache[name] = build()
+        return self._cache[name]
+
+    @property
+    def assigned(self) -> DataFrame:
+        """Winner region per distinct parcel shape."""
+        return self._once("assigned", lambda: assigned_shapes(self.parcels, self.layer, self.cell_size))
+
+    @property
+    def eligible(self) -> DataFrame:
+        """Assigned units per block and named region, for blocks with facts at both levels."""
+        return self._once("eligible", lambda: I.eligible_blocks(
+            assigned_rows(self.parcels, self.layer, self.cell_size), self.facts))
+
+    @property
+    def crosswalk(self) -> DataFrame:
+        def build():
+            shared_dir(self.parcels.sparkSession)
+            return I.region_zone_crosswalk(self.eligible, self.totals).checkpoint(eager=True)
+        return self._once("crosswalk", build)
+
+    @property
+    def sums(self) -> DataFrame:
+        def build():
+            return I.sum_by_region(self.crosswalk, self.facts, self.totals, self.config).checkpoint(eager=True)
+        return self._once("sums", build)
 
 
 def build_estimate(parcels: DataFrame, bg_facts: DataFrame, tract_facts: DataFrame, regions: DataFrame,
                    config: MeasureConfig = DEFAULT_CONFIG, cell_size: float = DEFAULT_CELL_SIZE,
                    region_source: str = "mercator") -> Estimate:
     """All intermediate tables of one run; `region_source` is 'mercator' (EPSG:3857 metres) or 'lonlat'."""
-    facts = selected_facts(bg_facts, tract_facts, config)
-    totals = zone_unit_totals(parcels)
-    layer = region_layer(regions, region_source)
-    shapes = parcel_shapes(parcels.select("parcel_id", "block_geoid", "units", "geom_wkt"))
-    assigned = assign_region(spatial_join_intersects(shapes, layer, cell_size))
-    eligible = I.eligible_blocks(drop_unassigned(assigned), facts)
-    crosswalk = I.region_zone_crosswalk(eligible, totals)
-    sums = I.sum_by_region(crosswalk, facts, totals, config)
-    return Estimate(facts, totals, layer, assigned, eligible, crosswalk, sums)
+    return Estimate(parcels, bg_facts, tract_facts, regions, config, cell_size, region_source)
 
 
 def region_demographics(est: Estimate, names: DataFrame, config: MeasureConfig = DEFAULT_CONFIG,

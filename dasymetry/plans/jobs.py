@@ -202,8 +202,8 @@ def region_name_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ spatial
 
 def spatial_join_intersects(spark: SparkSession, base: str) -> DataFrame:
-    shapes = SP.parcel_shapes(_t(spark, base, "parcels").select("parcel_id", "block_geoid", "units", "geom_wkt"))
-    return SP.spatial_join_intersects(shapes, SP.region_layer(_t(spark, base, "regions")), carry=())
+    """Every (region, distinct parcel shape) pair whose closed shapes share a point."""
+    return SP.intersecting_pairs(_t(spark, base, "parcels"), SP.region_layer(_t(spark, base, "regions")))
 
 
 def assign_region(spark: SparkSession, base: str) -> DataFrame:

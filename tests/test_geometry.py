@@ -107,3 +107,15 @@ def test_grid_join_equals_brute_force(spark, sf, cell):
     assert len(got_set) == len(got), "a pair was emitted twice"
     expected = brute_pairs(parcels.toPandas(), layer.select("region_ord", "coords_json").toPandas())
     assert got_set == expected
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_broadcast_index_equals_brute_force(spark, sf):
+    base = data_dir(sf)
+    parcels = read_table(spark, base, "parcels")
+    layer = SP.region_layer(read_table(spark, base, "regions"))
+    got = SP.intersecting_pairs(parcels, layer).collect()
+    got_set = {(r.region_ord, r.parcel_id, r.block_geoid, r.geom_wkt) for r in got}
+    assert len(got_set) == len(got)
+    expected = brute_pairs(parcels.toPandas(), layer.select("region_ord", "coords_json").toPandas())
+    assert got_set == expected
