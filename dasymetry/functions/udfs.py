@@ -7,6 +7,8 @@ candidate pairs, are parsed once per worker and kept in a bounded cache.
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -117,12 +119,12 @@ MATCHES_TYPE = ("struct<hits:array<struct<region_ord:bigint, region_name:string>
 _INDEXES: dict = {}
 
 
-def _index_for(bc):
-    idx = _INDEXES.get(bc.id)
+def _index_for(token, bc):
+    idx = _INDEXES.get(token)
     if idx is None:
         if len(_INDEXES) > 8:
             _INDEXES.clear()
-        idx = _INDEXES[bc.id] = S.RegionIndex(bc.value)
+        idx = _INDEXES[token] = S.RegionIndex(bc.value)
     return idx
 
 
@@ -137,9 +139,11 @@ def region_matcher(spark, regions: list):
 
     ship_package(spark)
     bc = spark.sparkContext.broadcast(regions)
+    # Names this layer in each Python worker's index cache, which outlives single tasks.
+    token = uuid.uuid4().hex
 
     def match(wkt: pd.Series) -> pd.DataFrame:
-        index = _index_for(bc)
+        index = _index_for(token, bc)
         rows = []
         for w in wkt.tolist():
             status, _, parts = S.parse_wkt(w)
