@@ -65,9 +65,23 @@ def region_layer(regions: DataFrame, source: str = "mercator") -> DataFrame:
     )
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Rows about to enter a CPU-bound Python stage, over at least one task per core.
+
+    A scan yields one task per file split; a few large files (or one row
+    group) would leave the geometry work on a few cores. Only then are the
+    rows dealt round-robin over the default parallelism; a large input,
+    already split into thousands of scan tasks, is passed through unshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_parcel_geometry(df: DataFrame, wkt_col: str = "geom_wkt") -> DataFrame:
     """Adds `g`: parse status, kind, part and vertex counts, open-ring flag and box of the WKT."""
-    return df.withColumn("g", parcel_geometry(F.col(wkt_col)))
+    return spread_for_python(df).withColumn("g", parcel_geometry(F.col(wkt_col)))
 
 
 def parcel_shapes(parcels: DataFrame, extra_aggs=None) -> DataFrame:
@@ -163,7 +177,7 @@ def match_regions(rows: DataFrame, layer: DataFrame, cell_size: float = DEFAULT_
     regions = [tuple(r) for r in layer.where(F.col("coords").isNotNull())
                .select("region_ord", "region_name", "coords_json").collect()]
     matcher = region_matcher(rows.sparkSession, regions)
-    return rows.withColumn("m", matcher(F.col("geom_wkt")))
+    return spread_for_python(rows).withColumn("m", matcher(F.col("geom_wkt")))
 
 
 def intersecting_pairs(parcels: DataFrame, layer: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:

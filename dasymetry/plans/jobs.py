@@ -302,6 +302,7 @@ def region_demographics_county_refresh(spark: SparkSession, base: str, county: s
     rows = region_demographics_frame(spark, base, config).select(F.lit(county).alias("county"), "*")
     out = out or f"{shared_dir(spark)}/dasymetry/tables/region_demographics_by_county"
     sinks.overwrite_partitions(rows, out, "county")
-    return spark.read.parquet(out).where(F.col("county") == county).select(
+    # The stored schema keeps county as text: inference would read "01001" back as the number 1001.
+    return spark.read.schema(rows.schema).parquet(out).where(F.col("county") == county).select(
         "county", "geoid", "region_type", "region_name", "year", "measure", "value", "measure_type")
 

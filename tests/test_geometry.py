@@ -119,3 +119,22 @@ def test_broadcast_index_equals_brute_force(spark, sf):
     assert len(got_set) == len(got)
     expected = brute_pairs(parcels.toPandas(), layer.select("region_ord", "coords_json").toPandas())
     assert got_set == expected
+
+
+def test_fast_wkt_reader_matches_literal_reader():
+    import pyarrow.parquet as pq
+
+    from tests.conftest import data_dir
+    from tests.wkt_reference import parse_wkt_reference
+
+    # Made-up odd bodies: spacing, 3-D vertices, stray brackets, empty rings, bad numbers.
+    odd = ["POLYGON((0 0,1 0,1 1,0 0))", " polygon ( ( 0 0 , 1 0 , 1 1 , 0 0 ) ) ", "POLYGON ((0 0, 1 0), 5 6)",
+           "POLYGON (())", "POLYGON ((0 0, 1 0, 1 1, 0 0)),", "MULTIPOLYGON (((0 0, 1 0, 1 1, 0 0)) , ( (2 2, 3 2, 3 3, 2 2)))",
+           "MULTIPOLYGON ((0 0, 1 0, 1 1, 0 0))", "POINT (1 2 3)", "POINT ((1 2))", "POINT (1e3 -2.5E-2)",
+           "POLYGON ((0 0, 1 0, nan 1, 0 0))", "POLYGON ((1 2,, 3 4))", "POLYGON ((0 0, 1 0, 1 1, 0 0), (0.2 0.2, 0.3 0.2, 0.2 0.2))",
+           "POLYGON EMPTY", "point empty", "", "   ", "POLYGON", "MULTIPOLYGON (((0 0, 1 0, 1 1, 0 0)), ((5 5)))"]
+    texts = list(odd)
+    for sf in ("sf0.01", "odd"):
+        texts += pq.read_table(f"{data_dir(sf)}/parcels.parquet", columns=["geom_wkt"]).column(0).to_pylist()
+    for t in texts:
+        assert S.parse_wkt(t) == parse_wkt_reference(t), t
