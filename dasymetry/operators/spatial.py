@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 from dasymetry.functions import geometry as G
 from dasymetry.functions.columns import strict_sum
-from dasymetry.functions.udfs import parcel_geometry, region_matcher, region_meets_parcel, region_pair_relation
+from dasymetry.functions.udfs import (parcel_geometry, region_matcher, region_meets_parcel, region_pair_relation,
+                                      spread_for_python)
 
 PARCEL_KEY = ["parcel_id", "block_geoid", "geom_wkt"]
 
@@ -65,20 +66,6 @@ def region_layer(regions: DataFrame, source: str = "mercator") -> DataFrame:
     )
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Rows about to enter a CPU-bound Python stage, over at least one task per core.
-
-    A scan yields one task per file split; a few large files (or one row
-    group) would leave the geometry work on a few cores. Only then are the
-    rows dealt round-robin over the default parallelism; a large input,
-    already split into thousands of scan tasks, is passed through unshuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def with_parcel_geometry(df: DataFrame, wkt_col: str = "geom_wkt") -> DataFrame:
     """Adds `g`: parse status, kind, part and vertex counts, open-ring flag and box of the WKT."""
     return spread_for_python(df).withColumn("g", parcel_geometry(F.col(wkt_col)))

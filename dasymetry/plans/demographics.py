@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dasymetry.config import DEFAULT_CONFIG, MeasureConfig
+from dasymetry.config import DEFAULT_CONFIG, DENSITY_MEASURE, TOTAL_MEASURE, MeasureConfig
 from dasymetry.functions.columns import prefix, safe_div, strict_sum
 from dasymetry.operators import indicators as I
 from dasymetry.operators.allocate import zone_unit_totals
@@ -99,6 +99,34 @@ def region_demographics(est: Estimate, names: DataFrame, config: MeasureConfig =
     return I.join_region_names(rows, names).select(*OUTPUT_COLUMNS)
 
 
+def profile_columns(config: MeasureConfig = DEFAULT_CONFIG) -> list[tuple[str, int]]:
+    """(measure, year) of every wide profile column: counts, then percentages, then density."""
+    counts = config.measure_year_pairs()
+    years = {}
+    for m, y in counts:
+        years.setdefault(m, []).append(y)
+    percs = [("perc_" + m[len("pop_"):], y) for m, y in counts
+             if m.startswith("pop_") and m != TOTAL_MEASURE]
+    density = [(DENSITY_MEASURE, y) for y in years.get(TOTAL_MEASURE, [])]
+    return counts + percs + density
+
+
+def region_profile_wide(est: Estimate, config: MeasureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per region name: its area and every count, percentage and density as `<measure>_<year>`.
+
+    The long rows are pivoted on a column list taken from the configuration,
+    so no pass over the data discovers them; the table being pivoted has one
+    row per region, measure and year, and a cell the long form lacks is NULL.
+    """
+    long = est.sums.unionByName(I.percent_of_total(est.sums)).unionByName(
+        I.population_density(est.sums, est.layer))
+    keys = [f"{m}_{y}" for m, y in profile_columns(config)]
+    wide = (long.withColumn("_k", F.concat_ws("_", "measure", F.col("year").cast("string")))
+            .groupBy("region_name").pivot("_k", keys).agg(F.first("value")))
+    return (wide.join(I.name_areas(est.layer), "region_name", "left")
+            .select("region_name", "area_m2", *[F.col(f"`{k}`").cast("double").alias(k) for k in keys]))
+
+
 def region_population(est: Estimate, year: int = 2019) -> DataFrame:
     return (est.sums.where((F.col("measure") == "pop_total") & (F.col("year") == year))
             .select("region_name", "value"))

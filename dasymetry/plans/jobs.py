@@ -132,9 +132,16 @@ def combine_levels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pivot_measures(spark: SparkSession, base: str) -> DataFrame:
+    """Block-group parcel estimates as one row per parcel and block, one `<measure>_<year>` column per cell."""
     return R.pivot_measures(parcel_estimates_block_group(spark, base), DEFAULT_CONFIG.bg_measures)
 
 
+def attach_geometry(spark: SparkSession, base: str) -> DataFrame:
+    """Wide block-group parcel estimates with each parcel's distinct outlines joined back on the parcel id."""
+    parcels = _t(spark, base, "parcels")
+    return R.attach_geometry(pivot_measures(spark, base), R.distinct_geometry(parcels))
+
+
 def unpivot_measures(spark: SparkSession, base: str) -> DataFrame:
     return R.unpivot_measures(pivot_measures(spark, base))
 
@@ -270,6 +277,11 @@ def allocation_coverage(spark: SparkSession, base: str) -> DataFrame:
     return D.allocation_coverage(estimate(spark, base))
 
 
+def region_profile_wide(spark: SparkSession, base: str) -> DataFrame:
+    """One row per neighbourhood: area and every yearly count, percentage and density as columns."""
+    return D.region_profile_wide(estimate(spark, base))
+
+
 def region_demographics_frame(spark: SparkSession, base: str, config: MeasureConfig = DEFAULT_CONFIG) -> DataFrame:
     """The estimate as a lazy DataFrame (nothing stored)."""
     return D.region_demographics(estimate(spark, base, config), _t(spark, base, "region_names"), config)
