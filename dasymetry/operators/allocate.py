@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 
 from dasymetry.config import DEFAULT_CONFIG, LEVEL_LENGTHS, MeasureConfig
 from dasymetry.functions.columns import prefix, safe_div, strict_sum
+from dasymetry.session import shared_dir
 from dasymetry.sources.facts import filter_facts
 
+# Most zone rows (level, zone, units) joined to parcel rows by broadcast, about 100 MB;
+# a larger zone table is joined by shuffling both sides on the zone.
+MAX_BROADCAST_ZONES = 2_000_000
+
 
 def geoid_prefix(parcels: DataFrame) -> DataFrame:
     """County, tract and block-group keys of each distinct block id (NULL when too short)."""
@@ -53,10 +58,25 @@ def zone_unit_totals(parcels: DataFrame, levels=None) -> DataFrame:
             .agg(strict_sum("units").alias("zone_units"), F.count(F.lit(1)).alias("n_rows")))
 
 
+def zone_totals_for_join(parcels: DataFrame, levels=None) -> DataFrame:
+    """Zone totals ready to meet parcel rows.
+
+    The totals are checkpointed into the shared folder and counted. A zone
+    table within MAX_BROADCAST_ZONES rows is broadcast, so the parcel rows
+    are joined where they were read, without a shuffle, and a zone holding a
+    large share of all parcels costs no single task more than its scan split.
+    Beyond the bound both sides shuffle on the zone and adaptive execution
+    splits a hot zone.
+    """
+    shared_dir(parcels.sparkSession)
+    totals = zone_unit_totals(parcels, levels).checkpoint(eager=True)
+    return F.broadcast(totals) if totals.count() <= MAX_BROADCAST_ZONES else totals
+
+
 def join_zone_totals(parcels: DataFrame, n: int = 12) -> DataFrame:
     """Each parcel row with its zone (first n characters) and that zone's unit total."""
     level = {v: k for k, v in LEVEL_LENGTHS.items()}.get(n, f"len{n}")
-    totals = zone_unit_totals(parcels, {level: n}).select("zone", "zone_units")
+    totals = zone_totals_for_join(parcels, {level: n}).select("zone", "zone_units")
     rows = filter_valid_geoid(parcels, n).select("parcel_id", "block_geoid", "units",
                                                   F.substring("block_geoid", 1, n).alias("zone"))
     return rows.join(totals, "zone", "inner").select("parcel_id", "block_geoid", "units", "zone", "zone_units")
@@ -68,7 +88,7 @@ def unit_share(parcels: DataFrame) -> DataFrame:
     weight = units / zone_units, NULL when either is NULL or the zone has no
     units. No parcel is dropped for lacking a region or facts.
     """
-    totals = zone_unit_totals(parcels)
+    totals = zone_totals_for_join(parcels)
     rows = explode_levels(parcels.select("parcel_id", "block_geoid", "units"))
     return (rows.join(totals.select("level", "zone", "zone_units"), ["level", "zone"], "inner")
             .select("parcel_id", "block_geoid", "level", "zone", "units", "zone_units",

@@ -36,8 +36,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share, taken from `spark.checkpoint.dir`.
 
-    When the session names none (local runs and tests), a fresh folder is
-    made and registered as the checkpoint directory.
+    When the session names none, a local run (master `local[...]`, as in
+    tests) gets a fresh folder registered as the checkpoint directory; a
+    cluster run fails, since a folder on one machine is not shared.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
@@ -46,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         current = tempfile.mkdtemp(prefix="dasymetry-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")
