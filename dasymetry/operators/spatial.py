@@ -38,9 +38,11 @@ PARCEL_KEY = ["parcel_id", "block_geoid", "geom_wkt"]
 
 # Grid cell edge in degrees (about 1 km); regions are copied into every cell they cover.
 DEFAULT_CELL_SIZE = 0.01
-# Largest region side, in cell rows or vertices, that is shipped to every executor.
+# Largest region side, in cell rows or vertices, that is shipped to every executor. Each Python
+# worker keeps the broadcast layer parsed, at roughly 200 bytes a vertex, so the vertex bound keeps
+# that near 100 MB per worker; larger layers take the grid equi-join.
 MAX_BROADCAST_CELLS = 2_000_000
-MAX_BROADCAST_VERTICES = 2_000_000
+MAX_BROADCAST_VERTICES = 500_000
 
 
 def region_layer(regions: DataFrame, source: str = "mercator") -> DataFrame:
