@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dasymetry.config import DEFAULT_CONFIG, LEVEL_LENGTHS, MeasureConfig
 from dasymetry.functions.columns import prefix, safe_div, strict_sum
-from dasymetry.session import shared_dir
+from dasymetry.session import shared_dir, spread_over_cores
 from dasymetry.sources.facts import filter_facts
 
 # Most zone rows (level, zone, units) joined to parcel rows by broadcast, about 100 MB;
@@ -104,8 +104,13 @@ def _level_weights(parcels: DataFrame, level: str) -> DataFrame:
 
 def join_zone_facts(parcels: DataFrame, facts: DataFrame, level: str = "bg",
                     config: MeasureConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every weighted parcel row paired with every selected fact of its zone (many to many)."""
-    weights = _level_weights(parcels, level)
+    """Every weighted parcel row paired with every selected fact of its zone (many to many).
+
+    The pairing multiplies each parcel row by the facts of its zone (about 80
+    at block-group level), so the weighted rows are first spread over all
+    cores when the scan left them on fewer tasks.
+    """
+    weights = spread_over_cores(_level_weights(parcels, level))
     sel = filter_facts(facts, level, config).select(F.col("geoid").alias("zone"), "year", "measure", "value")
     return (weights.join(sel, "zone", "inner")
             .select("parcel_id", "block_geoid", "zone", "weight", "year", "measure", "value"))

@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from dasymetry.functions import geometry as G
 from dasymetry.functions.columns import strict_sum
-from dasymetry.functions.udfs import (parcel_geometry, region_matcher, region_meets_parcel, region_pair_relation,
-                                      spread_for_python)
+from dasymetry.functions.udfs import parcel_geometry, region_matcher, region_meets_parcel, region_pair_relation
+from dasymetry.session import spread_over_cores
 
 PARCEL_KEY = ["parcel_id", "block_geoid", "geom_wkt"]
 
@@ -70,7 +70,7 @@ def region_layer(regions: DataFrame, source: str = "mercator") -> DataFrame:
 
 def with_parcel_geometry(df: DataFrame, wkt_col: str = "geom_wkt") -> DataFrame:
     """Adds `g`: parse status, kind, part and vertex counts, open-ring flag and box of the WKT."""
-    return spread_for_python(df).withColumn("g", parcel_geometry(F.col(wkt_col)))
+    return spread_over_cores(df).withColumn("g", parcel_geometry(F.col(wkt_col)))
 
 
 def parcel_shapes(parcels: DataFrame, extra_aggs=None) -> DataFrame:
@@ -166,7 +166,7 @@ def match_regions(rows: DataFrame, layer: DataFrame, cell_size: float = DEFAULT_
     regions = [tuple(r) for r in layer.where(F.col("coords").isNotNull())
                .select("region_ord", "region_name", "coords_json").collect()]
     matcher = region_matcher(rows.sparkSession, regions)
-    return spread_for_python(rows).withColumn("m", matcher(F.col("geom_wkt")))
+    return spread_over_cores(rows).withColumn("m", matcher(F.col("geom_wkt")))
 
 
 def intersecting_pairs(parcels: DataFrame, layer: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -33,6 +33,21 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     )
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """`df` over at least one task per core, for map-side work such as Python geometry.
+
+    A scan yields one task per file split, so a few large files (or a file of
+    one row group) would leave map-only plans on a few cores. Only then are
+    the rows dealt round-robin over the default parallelism; a large input,
+    already split into thousands of scan tasks, passes through unshuffled.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share, taken from `spark.checkpoint.dir`.
 
