@@ -175,3 +175,28 @@ SELECT coalesce(e.dataset_doi, i.dataset_doi) AS dataset_doi, coalesce(e.file_na
             ELSE 'keep' END AS action,
        coalesce(i_id, e_id) AS upload_id
 FROM e FULL JOIN i ON e.dataset_doi = i.dataset_doi AND e.file_name = i.file_name"""
+
+FACT_REVISIONS_LATEST_SQL = """
+WITH f AS (
+    SELECT 'bg' AS level, geoid, year, measure, value, moe, loaded_at FROM bg_facts
+    UNION ALL
+    SELECT 'tract' AS level, geoid, year, measure, value, moe, loaded_at FROM tract_facts),
+k AS (
+    SELECT level, geoid, year, measure, max(loaded_at) AS loaded_at, count(DISTINCT loaded_at) AS n_versions
+    FROM f GROUP BY level, geoid, year, measure)
+SELECT k.level, k.geoid, k.year, k.measure, max(f.value) AS value, max(f.moe) AS moe, k.loaded_at,
+       CAST(k.n_versions AS INTEGER) AS n_versions
+FROM k JOIN f USING (level, geoid, year, measure, loaded_at)
+GROUP BY k.level, k.geoid, k.year, k.measure, k.loaded_at, k.n_versions"""
+
+PARCEL_SNAPSHOT_UPSERT_SQL = """
+SELECT parcel_id, block_geoid, units, land_use, situs_address, geom_wkt, srid, updated_at,
+       CAST(n_records AS INTEGER) AS n_records
+FROM (SELECT *, row_number() OVER (PARTITION BY parcel_id
+                                   ORDER BY updated_at DESC, block_geoid ASC NULLS LAST,
+                                            geom_wkt ASC NULLS LAST, units ASC NULLS LAST,
+                                            land_use ASC NULLS LAST, situs_address ASC NULLS LAST,
+                                            srid ASC NULLS LAST) AS rn,
+             count(*) OVER (PARTITION BY parcel_id) AS n_records
+      FROM parcels)
+WHERE rn = 1"""

@@ -4,6 +4,7 @@ import pytest
 
 from dasymetry.plans import check_sql as Q
 from dasymetry.plans import jobs, publishing
+from dasymetry.streaming import jobs as streaming
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -41,3 +42,17 @@ def test_matches_sql(spark, name, sf):
     job, sql = CASES[name]
     base = data_dir(sf)
     assert_same(job(spark, base), base, sql)
+
+
+STREAMING_CASES = {
+    "fact_revisions_latest": (streaming.fact_revisions_latest, Q.FACT_REVISIONS_LATEST_SQL),
+    "parcel_snapshot_upsert": (streaming.parcel_snapshot_upsert, Q.PARCEL_SNAPSHOT_UPSERT_SQL),
+}
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(STREAMING_CASES))
+def test_keyed_streams_match_sql(spark, name, sf):
+    job, sql = STREAMING_CASES[name]
+    base = data_dir(sf)
+    assert_same(job(spark, base), base, sql)
