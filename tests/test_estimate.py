@@ -115,3 +115,15 @@ def test_sum_by_region_equals_per_parcel_route(spark, sf):
     got = jobs.sum_by_region(spark, base).collect()
     expected = brute_sum_by_region(base)
     assert multiset([tuple(r) for r in got], 9) == multiset(expected, 9)
+
+
+def test_approx_parcel_counts_are_exact_when_small_and_close_otherwise(spark):
+    from dasymetry.plans import reports
+
+    # Made-up assignments: region k holds k distinct parcel ids, each listed twice.
+    rows = [(f"r{k}", f"{k:03d}-{i:04d}-000") for k in (1, 7, 99, 250, 2000) for i in range(k) for _ in range(2)]
+    assigned = spark.createDataFrame(rows, "region_name string, parcel_id string")
+    got = {r.region_name: r.approx_parcels for r in reports.approx_region_parcel_counts(assigned).collect()}
+    for k in (1, 7, 99, 250):
+        assert got[f"r{k}"] == k
+    assert abs(got["r2000"] - 2000) <= 0.05 * 2000
