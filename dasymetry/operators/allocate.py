@@ -58,19 +58,28 @@ def zone_unit_totals(parcels: DataFrame, levels=None) -> DataFrame:
             .agg(strict_sum("units").alias("zone_units"), F.count(F.lit(1)).alias("n_rows")))
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ZONES) -> DataFrame:
+    """`df` checkpointed into the shared folder, marked for broadcast when it has at most `max_rows` rows.
+
+    The count is taken on the checkpointed rows, so the size is known, not
+    estimated, before any join is planned; a larger table is returned
+    unmarked and joined by shuffling both sides.
+    """
+    shared_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def zone_totals_for_join(parcels: DataFrame, levels=None) -> DataFrame:
     """Zone totals ready to meet parcel rows.
 
-    The totals are checkpointed into the shared folder and counted. A zone
-    table within MAX_BROADCAST_ZONES rows is broadcast, so the parcel rows
-    are joined where they were read, without a shuffle, and a zone holding a
-    large share of all parcels costs no single task more than its scan split.
-    Beyond the bound both sides shuffle on the zone and adaptive execution
-    splits a hot zone.
+    Within MAX_BROADCAST_ZONES rows the totals are broadcast, so the parcel
+    rows are joined where they were read, without a shuffle, and a zone
+    holding a large share of all parcels costs no single task more than its
+    scan split. Beyond the bound both sides shuffle on the zone and adaptive
+    execution splits a hot zone.
     """
-    shared_dir(parcels.sparkSession)
-    totals = zone_unit_totals(parcels, levels).checkpoint(eager=True)
-    return F.broadcast(totals) if totals.count() <= MAX_BROADCAST_ZONES else totals
+    return broadcast_if_small(zone_unit_totals(parcels, levels))
 
 
 def join_zone_totals(parcels: DataFrame, n: int = 12) -> DataFrame:

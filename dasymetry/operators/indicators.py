@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dasymetry.config import DEFAULT_CONFIG, DENSITY_MEASURE, TOTAL_MEASURE, MeasureConfig
 from dasymetry.functions.columns import prefix, safe_div, split_measure, split_year, strict_sum
-from dasymetry.operators.allocate import explode_levels
+from dasymetry.operators.allocate import broadcast_if_small, explode_levels
 
 
 def eligible_blocks(named: DataFrame, facts: DataFrame) -> DataFrame:
@@ -22,11 +22,13 @@ def eligible_blocks(named: DataFrame, facts: DataFrame) -> DataFrame:
     `named` holds assigned parcel shapes with `units` (strict sums) and
     `n_rows`; `facts` the selected long facts (level, zone, ...). Blocks are
     aggregated first, so the eligibility joins run on a table the size of
-    the block list, not the parcel list.
+    the block list, not the parcel list. The list of zones with facts is
+    broadcast only after it has been counted (see `broadcast_if_small`), so
+    the eligibility test never shuffles parcel rows.
     """
     blocks = (named.groupBy("block_geoid", "region_name")
               .agg(strict_sum("units").alias("units"), F.sum("n_rows").alias("n_rows")))
-    zones = facts.select("level", "zone").distinct()
+    zones = broadcast_if_small(facts.select("level", "zone").distinct())
     bg_z = zones.where(F.col("level") == "bg").select(F.col("zone").alias("_bg"))
     tr_z = zones.where(F.col("level") == "tract").select(F.col("zone").alias("_tr"))
     blocks = blocks.withColumn("_bg", prefix("block_geoid", 12)).withColumn("_tr", prefix("block_geoid", 11))
