@@ -32,6 +32,42 @@ def _regions(base):
     return out
 
 
+def brute_assign(parcels, regions):
+    """(parcel_id, block_geoid, geom_wkt) -> (region_ord, region_name) of the latest meeting polygon, or None."""
+    assigned = {}
+    for p in parcels:
+        key = (p["parcel_id"], p["block_geoid"], p["geom_wkt"])
+        if key in assigned:
+            continue
+        status, _, parts = S.parse_wkt(p["geom_wkt"])
+        best = None
+        if status == "ok":
+            shp = S.Shape(parts)
+            for o, name, r in regions:
+                if S.shapes_meet(r, shp) and (best is None or o > best[0]):
+                    best = (o, name)
+        assigned[key] = best
+    return assigned
+
+
+def brute_unassigned(base):
+    """Per county: parcel rows reaching no named region, their units (NULLs skipped) and bad geometries."""
+    parcels = pq.read_table(f"{base}/parcels.parquet").to_pylist()
+    assigned = brute_assign(parcels, _regions(base))
+    out = {}
+    for p in parcels:
+        best = assigned[(p["parcel_id"], p["block_geoid"], p["geom_wkt"])]
+        if best is not None and best[1] is not None:
+            continue
+        g = p["block_geoid"]
+        county = g[:5] if g is not None and len(g) >= 5 else None
+        n, units, bad = out.get(county, (0, None, 0))
+        if not _isnull(p["units"]):
+            units = (units or 0.0) + p["units"]
+        out[county] = (n + 1, units, bad + (S.parse_wkt(p["geom_wkt"])[0] != "ok"))
+    return [(c, n, u, b) for c, (n, u, b) in out.items()]
+
+
 def brute_sum_by_region(base, config=DEFAULT_CONFIG):
     parcels = pq.read_table(f"{base}/parcels.parquet").to_pylist()
     regions = _regions(base)
@@ -54,19 +90,7 @@ def brute_sum_by_region(base, config=DEFAULT_CONFIG):
                     totals[(level, g[:n])] += p["units"]
     zones_with_parcels = set(totals) | null_zone
     fact_zones = {(lv, z) for lv, z, *_ in facts}
-    assigned = {}
-    for p in parcels:
-        key = (p["parcel_id"], p["block_geoid"], p["geom_wkt"])
-        if key in assigned:
-            continue
-        status, _, parts = S.parse_wkt(p["geom_wkt"])
-        best = None
-        if status == "ok":
-            shp = S.Shape(parts)
-            for o, name, r in regions:
-                if S.shapes_meet(r, shp) and (best is None or o > best[0]):
-                    best = (o, name)
-        assigned[key] = best
+    assigned = brute_assign(parcels, regions)
     sums = {}
     regions_hit = set()
     for p in parcels:

@@ -127,3 +127,12 @@ def test_approx_parcel_counts_are_exact_when_small_and_close_otherwise(spark):
     for k in (1, 7, 99, 250):
         assert got[f"r{k}"] == k
     assert abs(got["r2000"] - 2000) <= 0.05 * 2000
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_unassigned_parcels_equal_per_parcel_route(spark, sf):
+    from tests.brute import brute_unassigned
+
+    base = data_dir(sf)
+    got = jobs.unassigned_parcels(spark, base).select("county", "n_rows", "units", "n_bad_geometry").collect()
+    assert multiset([tuple(r) for r in got], 9) == multiset(brute_unassigned(base), 9)
