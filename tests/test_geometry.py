@@ -125,7 +125,7 @@ def test_fast_wkt_reader_matches_literal_reader():
     import pyarrow.parquet as pq
 
     from tests.conftest import data_dir
-    from tests.wkt_reference import parse_wkt_reference
+    from tests.wkt_literal import parse_wkt_literal
 
     # Made-up odd bodies: spacing, 3-D vertices, stray brackets, empty rings, bad numbers.
     odd = ["POLYGON((0 0,1 0,1 1,0 0))", " polygon ( ( 0 0 , 1 0 , 1 1 , 0 0 ) ) ", "POLYGON ((0 0, 1 0), 5 6)",
@@ -137,4 +137,4 @@ def test_fast_wkt_reader_matches_literal_reader():
     for sf in ("sf0.01", "odd"):
         texts += pq.read_table(f"{data_dir(sf)}/parcels.parquet", columns=["geom_wkt"]).column(0).to_pylist()
     for t in texts:
-        assert S.parse_wkt(t) == parse_wkt_reference(t), t
+        assert S.parse_wkt(t) == parse_wkt_literal(t), t
