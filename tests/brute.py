@@ -118,3 +118,55 @@ def brute_sum_by_region(base, config=DEFAULT_CONFIG):
         for m, y in pairs:
             rows.append((region, y, m, sums.get((region, y, m), 0.0)))
     return rows
+
+
+def brute_allocation_coverage(base, config=DEFAULT_CONFIG):
+    """Per county, measure and year: selected fact total, the part reaching named regions, and their ratio."""
+    parcels = pq.read_table(f"{base}/parcels.parquet").to_pylist()
+    assigned = brute_assign(parcels, _regions(base))
+    facts = []
+    for level, table in (("bg", "bg_facts"), ("tract", "tract_facts")):
+        allowed = config.measures(level)
+        for f in pq.read_table(f"{base}/{table}.parquet").to_pylist():
+            if f["measure"] in allowed and f["year"] in allowed[f["measure"]]:
+                facts.append((level, f["geoid"], f["measure"], f["year"], f["value"]))
+    lengths = {"bg": 12, "tract": 11}
+    totals, null_zone = defaultdict(float), set()
+    for p in parcels:
+        g = p["block_geoid"]
+        for level, n in lengths.items():
+            if g is not None and len(g) >= n:
+                if _isnull(p["units"]):
+                    null_zone.add((level, g[:n]))
+                else:
+                    totals[(level, g[:n])] += p["units"]
+    fact_zones = {(lv, z) for lv, z, *_ in facts}
+
+    def add(acc, k, term):
+        if k in acc and acc[k] is None:
+            return
+        acc[k] = None if term is None else acc.get(k, 0.0) + term
+
+    zone_total, allocated = {}, {}
+    by_zone = defaultdict(list)
+    for lv, z, m, y, v in facts:
+        add(zone_total, (z[:5], m, y), None if _isnull(v) else v)
+        by_zone[(lv, z)].append((m, y, v))
+    for p in parcels:
+        best = assigned[(p["parcel_id"], p["block_geoid"], p["geom_wkt"])]
+        g = p["block_geoid"]
+        if best is None or best[1] is None or g is None or len(g) < 12:
+            continue
+        if ("bg", g[:12]) not in fact_zones or ("tract", g[:11]) not in fact_zones:
+            continue
+        for level, n in lengths.items():
+            z = (level, g[:n])
+            w = None if (z in null_zone or totals[z] == 0 or _isnull(p["units"])) else p["units"] / totals[z]
+            for m, y, v in by_zone[z]:
+                add(allocated, (g[:5], m, y), None if (w is None or _isnull(v)) else w * v)
+    rows = []
+    for k, t in zone_total.items():
+        a = allocated.get(k, 0.0)
+        cov = None if (t is None or t == 0 or a is None) else a / t
+        rows.append((*k, t, a, cov))
+    return rows

@@ -136,3 +136,13 @@ def test_unassigned_parcels_equal_per_parcel_route(spark, sf):
     base = data_dir(sf)
     got = jobs.unassigned_parcels(spark, base).select("county", "n_rows", "units", "n_bad_geometry").collect()
     assert multiset([tuple(r) for r in got], 9) == multiset(brute_unassigned(base), 9)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_allocation_coverage_equals_per_parcel_route(spark, sf):
+    from tests.brute import brute_allocation_coverage
+
+    base = data_dir(sf)
+    got = jobs.allocation_coverage(spark, base).select(
+        "county", "measure", "year", "zone_total", "allocated", "coverage").collect()
+    assert multiset([tuple(r) for r in got], 9) == multiset(brute_allocation_coverage(base), 9)
