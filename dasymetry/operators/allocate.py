@@ -3,9 +3,14 @@
 A parcel's weight in a census zone is its housing units over the units of
 all parcel rows of the zone. Zone totals are an aggregation with map-side
 partial sums, so one very large zone (a development holding a tenth of all
-parcels) never lands in a single task; the per-parcel joins that follow are
-equi-joins on the zone that adaptive execution turns into broadcasts when the
-zone table is small and splits when one zone is hot.
+parcels) never lands in a single task.
+
+The per-parcel joins that follow meet a zone table (totals, or the facts of
+each zone). That table is stored and counted first: within a row bound it is
+broadcast and the parcel rows are joined where they were read; beyond it the
+join shuffles on the zone, and zones holding more than ZONE_ROWS_PER_TASK
+parcel rows are salted, their parcel rows dealt over several buckets and
+their few zone rows copied into each, so no task takes a whole hot zone.
 """
 
 from __future__ import annotations
@@ -21,6 +26,10 @@ from dasymetry.sources.facts import filter_facts
 # Most zone rows (level, zone, units) joined to parcel rows by broadcast, about 100 MB;
 # a larger zone table is joined by shuffling both sides on the zone.
 MAX_BROADCAST_ZONES = 2_000_000
+# Most selected fact rows (zone, year, measure, value) joined to parcel rows by broadcast.
+MAX_BROADCAST_FACTS = 2_000_000
+# Parcel rows of one zone that one shuffled join task takes; a zone with more is salted.
+ZONE_ROWS_PER_TASK = 1_000_000
 
 
 def geoid_prefix(parcels: DataFrame) -> DataFrame:
@@ -58,37 +67,76 @@ def zone_unit_totals(parcels: DataFrame, levels=None) -> DataFrame:
             .agg(strict_sum("units").alias("zone_units"), F.count(F.lit(1)).alias("n_rows")))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ZONES) -> DataFrame:
-    """`df` checkpointed into the shared folder, marked for broadcast when it has at most `max_rows` rows.
+def stored_with_bound(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """`df` checkpointed into the shared folder, and whether it has at most `max_rows` rows.
 
-    The count is taken on the checkpointed rows, so the size is known, not
-    estimated, before any join is planned; a larger table is returned
-    unmarked and joined by shuffling both sides.
+    The count is taken on the stored rows, so the size is known, not
+    estimated, before any join is planned.
     """
     shared_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return stored, stored.count() <= max_rows
 
 
-def zone_totals_for_join(parcels: DataFrame, levels=None) -> DataFrame:
-    """Zone totals ready to meet parcel rows.
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """`df` stored and marked for broadcast when it has at most `max_rows` rows (default MAX_BROADCAST_ZONES)."""
+    stored, fits = stored_with_bound(df, MAX_BROADCAST_ZONES if max_rows is None else max_rows)
+    return F.broadcast(stored) if fits else stored
 
-    Within MAX_BROADCAST_ZONES rows the totals are broadcast, so the parcel
-    rows are joined where they were read, without a shuffle, and a zone
-    holding a large share of all parcels costs no single task more than its
-    scan split. Beyond the bound both sides shuffle on the zone and adaptive
-    execution splits a hot zone.
+
+def hot_zone_salts(totals: DataFrame, keys=("level", "zone")) -> DataFrame:
+    """(keys, n_salt) of zones holding more than ZONE_ROWS_PER_TASK parcel rows.
+
+    At most (all parcel rows / ZONE_ROWS_PER_TASK) zones qualify, so the
+    list is small by construction and is broadcast.
     """
-    return broadcast_if_small(zone_unit_totals(parcels, levels))
+    per_task = ZONE_ROWS_PER_TASK
+    return F.broadcast(totals.where(F.col("n_rows") > per_task)
+                       .select(*keys, F.ceil(F.col("n_rows") / per_task).cast("int").alias("_n_salt")))
+
+
+def salted_join(many: DataFrame, few: DataFrame, keys: list[str], salts: DataFrame,
+                spread_cols: list[str]) -> DataFrame:
+    """Inner equi-join on `keys` of a table with many rows per key and one with few, hot keys split.
+
+    A key listed in `salts` with n_salt = s sends each of its `many` rows to
+    one of s buckets, chosen by a hash of `spread_cols` (so a retried task
+    buckets its rows alike), and copies its `few` rows into all s buckets;
+    the join then runs on (keys, bucket). Other keys keep one bucket.
+    """
+    n = F.coalesce(F.col("_n_salt"), F.lit(1))
+    m = (many.join(salts, keys, "left")
+         .withColumn("_salt", F.pmod(F.xxhash64(*spread_cols), n).cast("int")).drop("_n_salt"))
+    f = (few.join(salts, keys, "left")
+         .withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1))).drop("_n_salt"))
+    return m.join(f, [*keys, "_salt"], "inner").drop("_salt")
+
+
+def zone_totals_for_join(parcels: DataFrame, levels=None) -> tuple[DataFrame, bool]:
+    """Zone totals stored and counted, and whether they are within MAX_BROADCAST_ZONES rows."""
+    return stored_with_bound(zone_unit_totals(parcels, levels), MAX_BROADCAST_ZONES)
+
+
+def _join_zone_table(rows: DataFrame, table: DataFrame, keys: list[str], fits: bool, totals: DataFrame) -> DataFrame:
+    """Parcel rows joined to a zone table: broadcast when it fits, else salted on hot zones."""
+    if fits:
+        return rows.join(F.broadcast(table), keys, "inner")
+    return salted_join(rows, table, keys, hot_zone_salts(totals, keys), ["parcel_id", "block_geoid", "units"])
 
 
 def join_zone_totals(parcels: DataFrame, n: int = 12) -> DataFrame:
     """Each parcel row with its zone (first n characters) and that zone's unit total."""
     level = {v: k for k, v in LEVEL_LENGTHS.items()}.get(n, f"len{n}")
-    totals = zone_totals_for_join(parcels, {level: n}).select("zone", "zone_units")
+    totals, fits = zone_totals_for_join(parcels, {level: n})
+    return _join_zone_totals(parcels, n, totals, fits)
+
+
+def _join_zone_totals(parcels: DataFrame, n: int, totals: DataFrame, fits: bool) -> DataFrame:
     rows = filter_valid_geoid(parcels, n).select("parcel_id", "block_geoid", "units",
                                                   F.substring("block_geoid", 1, n).alias("zone"))
-    return rows.join(totals, "zone", "inner").select("parcel_id", "block_geoid", "units", "zone", "zone_units")
+    table = totals.select("zone", "zone_units")
+    return (_join_zone_table(rows, table, ["zone"], fits, totals.select("zone", "n_rows"))
+            .select("parcel_id", "block_geoid", "units", "zone", "zone_units"))
 
 
 def unit_share(parcels: DataFrame) -> DataFrame:
@@ -97,16 +145,16 @@ def unit_share(parcels: DataFrame) -> DataFrame:
     weight = units / zone_units, NULL when either is NULL or the zone has no
     units. No parcel is dropped for lacking a region or facts.
     """
-    totals = zone_totals_for_join(parcels)
+    totals, fits = zone_totals_for_join(parcels)
     rows = explode_levels(parcels.select("parcel_id", "block_geoid", "units"))
-    return (rows.join(totals.select("level", "zone", "zone_units"), ["level", "zone"], "inner")
+    table = totals.select("level", "zone", "zone_units")
+    return (_join_zone_table(rows, table, ["level", "zone"], fits, totals)
             .select("parcel_id", "block_geoid", "level", "zone", "units", "zone_units",
                     safe_div(F.col("units"), F.col("zone_units")).alias("weight")))
 
 
-def _level_weights(parcels: DataFrame, level: str) -> DataFrame:
-    n = LEVEL_LENGTHS[level]
-    return (join_zone_totals(parcels, n)
+def _level_weights(parcels: DataFrame, n: int, totals: DataFrame, fits: bool) -> DataFrame:
+    return (_join_zone_totals(parcels, n, totals, fits)
             .select("parcel_id", "block_geoid", "zone",
                     safe_div(F.col("units"), F.col("zone_units")).alias("weight")))
 
@@ -117,12 +165,21 @@ def join_zone_facts(parcels: DataFrame, facts: DataFrame, level: str = "bg",
 
     The pairing multiplies each parcel row by the facts of its zone (about 80
     at block-group level), so the weighted rows are first spread over all
-    cores when the scan left them on fewer tasks.
+    cores when the scan left them on fewer tasks. The selected facts are
+    broadcast within MAX_BROADCAST_FACTS rows; beyond that the join shuffles
+    on the zone with hot zones salted.
     """
-    weights = spread_over_cores(_level_weights(parcels, level))
+    n = LEVEL_LENGTHS[level]
+    totals, fits = zone_totals_for_join(parcels, {level: n})
+    weights = spread_over_cores(_level_weights(parcels, n, totals, fits))
     sel = filter_facts(facts, level, config).select(F.col("geoid").alias("zone"), "year", "measure", "value")
-    return (weights.join(sel, "zone", "inner")
-            .select("parcel_id", "block_geoid", "zone", "weight", "year", "measure", "value"))
+    sel, facts_fit = stored_with_bound(sel, MAX_BROADCAST_FACTS)
+    if facts_fit:
+        joined = weights.join(F.broadcast(sel), "zone", "inner")
+    else:
+        joined = salted_join(weights, sel, ["zone"], hot_zone_salts(totals.select("zone", "n_rows"), ["zone"]),
+                             ["parcel_id", "block_geoid"])
+    return joined.select("parcel_id", "block_geoid", "zone", "weight", "year", "measure", "value")
 
 
 def apportion_value(zone_facts: DataFrame) -> DataFrame:

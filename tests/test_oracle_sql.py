@@ -56,3 +56,19 @@ def test_keyed_streams_match_sql(spark, name, sf):
     job, sql = STREAMING_CASES[name]
     base = data_dir(sf)
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("name", ["join_zone_totals", "unit_share", "parcel_estimates_block_group",
+                                  "parcel_estimates_tract"])
+def test_shuffled_and_salted_zone_joins_match_sql(spark, monkeypatch, name):
+    from dasymetry.operators import allocate
+
+    # Force the path taken when zone and fact tables are too large to broadcast, with tiny salt buckets.
+    monkeypatch.setattr(allocate, "MAX_BROADCAST_ZONES", 0)
+    monkeypatch.setattr(allocate, "MAX_BROADCAST_FACTS", 0)
+    monkeypatch.setattr(allocate, "ZONE_ROWS_PER_TASK", 50)
+    job, sql = CASES[name]
+    base = data_dir("odd")
+    df = job(spark, base)
+    assert "_salt" not in df.columns
+    assert_same(df, base, sql)
