@@ -146,3 +146,17 @@ def test_allocation_coverage_equals_per_parcel_route(spark, sf):
     got = jobs.allocation_coverage(spark, base).select(
         "county", "measure", "year", "zone_total", "allocated", "coverage").collect()
     assert multiset([tuple(r) for r in got], 9) == multiset(brute_allocation_coverage(base), 9)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_crosswalk_joined_to_facts_gives_the_region_sums(spark, sf):
+    from dasymetry.functions.columns import strict_sum
+
+    base = data_dir(sf)
+    est = jobs.estimate(spark, base)
+    via_crosswalk = (est.crosswalk.join(est.facts, ["level", "zone"], "inner")
+                     .groupBy("region_name", "year", "measure")
+                     .agg(strict_sum(F.col("weight") * F.col("value")).alias("value")).collect())
+    sums = {(r.region_name, r.year, r.measure): r.value for r in jobs.sum_by_region(spark, base).collect()}
+    assert multiset([tuple(r) for r in via_crosswalk], 9) == multiset(
+        [(*k, v) for k, v in sums.items() if v is None or v != 0], 9)
