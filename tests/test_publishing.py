@@ -74,3 +74,31 @@ def test_written_text_reads_back_exactly():
     assert (is_xz, reason) == (True, None)
     assert recs == rows
     assert parse_release_file(content[:-3])[:2] == (False, "not_xz_or_truncated")
+
+
+def test_export_reads_back_the_estimate(spark):
+    from dasymetry.plans import jobs
+
+    base = data_dir("sf0.001")
+    want = Counter(tuple(r) for r in jobs.region_demographics_frame(spark, base).collect())
+    assert Counter(tuple(r) for r in publishing.write_csv_xz(spark, base).collect()) == want
+
+
+def test_county_refresh_replaces_only_its_county(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from dasymetry.plans import jobs
+
+    base = data_dir("odd")
+    out = str(tmp_path / "by_county")
+    # A made-up stored row of another county, which the refresh must leave alone.
+    other = spark.createDataFrame([("99999", "x", "t", "Elsewhere", 2019, "pop_total", 1.0, "count")],
+                                  "county string, geoid string, region_type string, region_name string, "
+                                  "year int, measure string, value double, measure_type string")
+    other.write.partitionBy("county").parquet(out)
+    first = Counter(tuple(r) for r in jobs.region_demographics_county_refresh(spark, base, "57001", out).collect())
+    again = Counter(tuple(r) for r in jobs.region_demographics_county_refresh(spark, base, "57001", out).collect())
+    assert first == again and sum(first.values()) > 0
+    stored = spark.read.schema(other.schema).parquet(out)
+    assert stored.where(F.col("county") == "99999").count() == 1
+    assert stored.where(F.col("county") == "57001").count() == sum(first.values())
