@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from dasymetry.config import DEFAULT_CONFIG, DENSITY_MEASURE, TOTAL_MEASURE, MeasureConfig
 from dasymetry.functions.columns import prefix, safe_div, strict_sum
 from dasymetry.operators import indicators as I
-from dasymetry.operators.allocate import zone_unit_totals
+from dasymetry.operators.allocate import broadcast_if_small, zone_unit_totals
 from dasymetry.operators.spatial import (DEFAULT_CELL_SIZE, assigned_rows, assigned_shapes, drop_unassigned,
                                          region_layer)
 from dasymetry.sources.facts import selected_facts
@@ -46,7 +46,6 @@ class Estimate:
                  region_source: str = "mercator"):
         self.parcels, self.regions, self.config, self.cell_size = parcels, regions, config, cell_size
         self.facts = selected_facts(bg_facts, tract_facts, config)
-        self.totals = zone_unit_totals(parcels)
         self.layer = region_layer(regions, region_source)
         self._cache: dict = {}
 
@@ -55,6 +54,12 @@ class Estimate:
             self._cache[name] = build()
         return self._cache[name]
 
+    @property
+    def totals(self) -> DataFrame:
+        """Units per zone over all parcel rows, stored once and broadcast when within its row bound,
+        so the crosswalk and the (measure, year) list read it without another parcel scan."""
+        return self._once("totals", lambda: broadcast_if_small(zone_unit_totals(self.parcels)))
+
     @property
     def assigned(self) -> DataFrame:
         """Winner region per distinct parcel shape."""
