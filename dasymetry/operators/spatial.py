@@ -43,6 +43,8 @@ DEFAULT_CELL_SIZE = 0.01
 # that near 100 MB per worker; larger layers take the grid equi-join.
 MAX_BROADCAST_CELLS = 2_000_000
 MAX_BROADCAST_VERTICES = 500_000
+# Parcel rows of one grid cell that one shuffled join task takes; a denser cell is salted.
+CELL_ROWS_PER_TASK = 1_000_000
 
 
 def region_layer(regions: DataFrame, source: str = "mercator") -> DataFrame:
@@ -130,10 +132,14 @@ def spatial_join_intersects(shapes: DataFrame, layer: DataFrame, cell_size: floa
         region_geo = F.broadcast(region_geo)
 
     parcel_cells = _explode_cells(shapes, cell_size)
+    if stats["cells"] > MAX_BROADCAST_CELLS:
+        parcel_cells, region_cells = _salt_hot_cells(parcel_cells, region_cells)
+    else:
+        parcel_cells, region_cells = parcel_cells.withColumn("_salt", F.lit(0)), region_cells.withColumn("_salt", F.lit(0))
     cs = F.lit(cell_size)
     p, r = parcel_cells.alias("p"), region_cells.alias("r")
     cond = (
-        (F.col("p.cx") == F.col("r.cx")) & (F.col("p.cy") == F.col("r.cy"))
+        (F.col("p.cx") == F.col("r.cx")) & (F.col("p.cy") == F.col("r.cy")) & (F.col("p._salt") == F.col("r._salt"))
         & (F.col("r.r_min_x") <= F.col("p.max_x")) & (F.col("r.r_max_x") >= F.col("p.min_x"))
         & (F.col("r.r_min_y") <= F.col("p.max_y")) & (F.col("r.r_max_y") >= F.col("p.min_y"))
         & (F.floor(F.greatest(F.col("r.r_min_x"), F.col("p.min_x")) / cs) == F.col("p.cx"))
@@ -147,6 +153,26 @@ def spatial_join_intersects(shapes: DataFrame, layer: DataFrame, cell_size: floa
             .select("region_ord", "region_name", *PARCEL_KEY, *carry))
 
 
+def _salt_hot_cells(parcel_cells: DataFrame, region_cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split grid cells holding more than CELL_ROWS_PER_TASK parcel rows over several join buckets.
+
+    Parcel rows per cell are counted first (a narrow aggregation with
+    map-side partial counts). At most (parcel cell rows / CELL_ROWS_PER_TASK)
+    cells qualify, so that list is broadcast. A hot cell's parcel rows go to
+    one of its buckets by a hash of the parcel key, and its few region rows
+    are copied into every bucket.
+    """
+    per_task = CELL_ROWS_PER_TASK
+    hot = F.broadcast(parcel_cells.groupBy("cx", "cy").count().where(F.col("count") > per_task)
+                      .select("cx", "cy", F.ceil(F.col("count") / per_task).cast("int").alias("_n_salt")))
+    n = F.coalesce(F.col("_n_salt"), F.lit(1))
+    parcels = (parcel_cells.join(hot, ["cx", "cy"], "left")
+               .withColumn("_salt", F.pmod(F.xxhash64(*PARCEL_KEY), n).cast("int")).drop("_n_salt"))
+    regions = (region_cells.join(hot, ["cx", "cy"], "left")
+               .withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1))).drop("_n_salt"))
+    return parcels, regions
+
+
 def layer_fits_broadcast(stats: dict) -> bool:
     return stats["vertices"] <= MAX_BROADCAST_VERTICES
 

@@ -109,6 +109,22 @@ def test_grid_join_equals_brute_force(spark, sf, cell):
     assert got_set == expected
 
 
+def test_shuffled_grid_join_with_salted_cells_equals_brute_force(spark, monkeypatch):
+    # Force the path of a layer too large to broadcast, with tiny buckets so dense cells are salted.
+    monkeypatch.setattr(SP, "MAX_BROADCAST_CELLS", 0)
+    monkeypatch.setattr(SP, "MAX_BROADCAST_VERTICES", 0)
+    monkeypatch.setattr(SP, "CELL_ROWS_PER_TASK", 20)
+    base = data_dir("odd")
+    parcels = read_table(spark, base, "parcels")
+    layer = SP.region_layer(read_table(spark, base, "regions"))
+    shapes = SP.parcel_shapes(parcels.select("parcel_id", "block_geoid", "units", "geom_wkt"))
+    got = SP.spatial_join_intersects(shapes, layer, 0.01, carry=()).collect()
+    got_set = {(r.region_ord, r.parcel_id, r.block_geoid, r.geom_wkt) for r in got}
+    assert len(got_set) == len(got), "a pair was emitted twice"
+    expected = brute_pairs(parcels.toPandas(), layer.select("region_ord", "coords_json").toPandas())
+    assert got_set == expected
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_broadcast_index_equals_brute_force(spark, sf):
     base = data_dir(sf)
