@@ -171,7 +171,8 @@ def join_zone_facts(parcels: DataFrame, facts: DataFrame, level: str = "bg",
     """
     n = LEVEL_LENGTHS[level]
     totals, fits = zone_totals_for_join(parcels, {level: n})
-    weights = spread_over_cores(_level_weights(parcels, n, totals, fits))
+    rows = spread_over_cores(parcels.select("parcel_id", "block_geoid", "units"))
+    weights = _level_weights(rows, n, totals, fits)
     sel = filter_facts(facts, level, config).select(F.col("geoid").alias("zone"), "year", "measure", "value")
     sel, facts_fit = stored_with_bound(sel, MAX_BROADCAST_FACTS)
     if facts_fit:

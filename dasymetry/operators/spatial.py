@@ -72,7 +72,7 @@ def region_layer(regions: DataFrame, source: str = "mercator") -> DataFrame:
 
 def with_parcel_geometry(df: DataFrame, wkt_col: str = "geom_wkt") -> DataFrame:
     """Adds `g`: parse status, kind, part and vertex counts, open-ring flag and box of the WKT."""
-    return spread_over_cores(df).withColumn("g", parcel_geometry(F.col(wkt_col)))
+    return df.withColumn("g", parcel_geometry(F.col(wkt_col)))
 
 
 def parcel_shapes(parcels: DataFrame, extra_aggs=None) -> DataFrame:
@@ -192,7 +192,7 @@ def match_regions(rows: DataFrame, layer: DataFrame, cell_size: float = DEFAULT_
     regions = [tuple(r) for r in layer.where(F.col("coords").isNotNull())
                .select("region_ord", "region_name", "coords_json").collect()]
     matcher = region_matcher(rows.sparkSession, regions)
-    return spread_over_cores(rows).withColumn("m", matcher(F.col("geom_wkt")))
+    return rows.withColumn("m", matcher(F.col("geom_wkt")))
 
 
 def intersecting_pairs(parcels: DataFrame, layer: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
@@ -223,7 +223,8 @@ def assigned_rows(parcels: DataFrame, layer: DataFrame, cell_size: float = DEFAU
     With a broadcastable layer this is a map-only step over the parcel table;
     repeated rows are tested again instead of being shuffled together first.
     """
-    rows = parcels.select("parcel_id", "block_geoid", "units", "geom_wkt").where(F.col("geom_wkt").isNotNull())
+    rows = spread_over_cores(
+        parcels.select("parcel_id", "block_geoid", "units", "geom_wkt").where(F.col("geom_wkt").isNotNull()))
     matched = match_regions(rows, layer, cell_size)
     if matched is None:
         named = drop_unassigned(assigned_shapes(parcels, layer, cell_size))

@@ -41,6 +41,10 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     the rows dealt round-robin over the default parallelism; a large input,
     already split into thousands of scan tasks, passes through unshuffled.
     Filters and column pruning still reach the scan below the repartition.
+
+    Meant for frames read straight from files: their partition count is
+    known when the scan is planned, while a frame after a shuffle would have
+    to run its earlier stages to report one.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
