@@ -160,3 +160,21 @@ def test_crosswalk_joined_to_facts_gives_the_region_sums(spark, sf):
     sums = {(r.region_name, r.year, r.measure): r.value for r in jobs.sum_by_region(spark, base).collect()}
     assert multiset([tuple(r) for r in via_crosswalk], 9) == multiset(
         [(*k, v) for k, v in sums.items() if v is None or v != 0], 9)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_parcel_region_lookup_equals_per_parcel_route(spark, sf):
+    import pyarrow.parquet as pq
+
+    from tests.brute import _regions, brute_assign
+
+    base = data_dir(sf)
+    parcels = pq.read_table(f"{base}/parcels.parquet").to_pylist()
+    names = {r["region_name"]: r["geoid"] for r in pq.read_table(f"{base}/region_names.parquet").to_pylist()}
+    best = {}
+    for (pid, _, _), hit in brute_assign(parcels, _regions(base)).items():
+        if hit is not None and (pid not in best or hit[0] > best[pid][0]):
+            best[pid] = hit
+    want = [(pid, o, n, names.get(n) if n is not None else None) for pid, (o, n) in best.items()]
+    got = jobs.parcel_region_lookup(spark, base).select("parcel_id", "region_ord", "region_name", "region_geoid")
+    assert multiset([tuple(r) for r in got.collect()]) == multiset(want)
