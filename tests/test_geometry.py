@@ -154,3 +154,18 @@ def test_fast_wkt_reader_matches_literal_reader():
         texts += pq.read_table(f"{data_dir(sf)}/parcels.parquet", columns=["geom_wkt"]).column(0).to_pylist()
     for t in texts:
         assert S.parse_wkt(t) == parse_wkt_literal(t), t
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_overlap_report_equals_all_pairs(spark, sf):
+    base = data_dir(sf)
+    layer = SP.region_layer(read_table(spark, base, "regions"))
+    shapes = [(r.region_ord, r.region_name, S.Shape(S.parse_coords_json(r.coords_json)))
+              for r in layer.where("coords IS NOT NULL").select("region_ord", "region_name", "coords_json").collect()]
+    want = set()
+    for oa, na, a in shapes:
+        for ob, nb, b in shapes:
+            if oa < ob and S.shapes_meet(a, b):
+                want.add((oa, ob, na, nb, "overlap" if S.interiors_overlap(a, b) else "touch"))
+    got = [tuple(r) for r in SP.region_overlap_report(layer).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
