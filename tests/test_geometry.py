@@ -169,3 +169,29 @@ def test_overlap_report_equals_all_pairs(spark, sf):
                 want.add((oa, ob, na, nb, "overlap" if S.interiors_overlap(a, b) else "touch"))
     got = [tuple(r) for r in SP.region_overlap_report(layer).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_reprojected_vertices_equal_per_vertex_formula(spark, sf):
+    import json
+    import math
+
+    import pyarrow.parquet as pq
+
+    from dasymetry.plans import jobs
+
+    base = data_dir(sf)
+    want = {}
+    for r in pq.read_table(f"{base}/regions.parquet").to_pylist():
+        try:
+            g = json.loads(r["geom_geojson"])
+            parts = g["coordinates"] if g["type"] == "MultiPolygon" else [g["coordinates"]]
+            rows = {(r["region_ord"], p, k, v): S.mercator_to_lonlat(x, y)
+                    for p, part in enumerate(parts) for k, ring in enumerate(part) for v, (x, y) in enumerate(ring)}
+        except (ValueError, KeyError, TypeError):
+            continue
+        want.update(rows)
+    got = {(x.region_ord, x.part, x.ring, x.vertex): (x.lon, x.lat) for x in jobs.reproject_layer(spark, base).collect()}
+    assert set(got) == set(want)
+    for k, (lon, lat) in want.items():
+        assert math.isclose(got[k][0], lon, abs_tol=1e-9) and math.isclose(got[k][1], lat, abs_tol=1e-9), k
