@@ -102,3 +102,39 @@ def test_county_refresh_replaces_only_its_county(spark, tmp_path):
     stored = spark.read.schema(other.schema).parquet(out)
     assert stored.where(F.col("county") == "99999").count() == 1
     assert stored.where(F.col("county") == "57001").count() == sum(first.values())
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_metadata_catalog_and_summary_match_json_module(spark, sf):
+    import json
+
+    base = data_dir(sf)
+    docs = pq.read_table(f"{base}/dataset_metadata.parquet").to_pylist()
+    want, newest = Counter(), {}
+    for d in docs:
+        try:
+            blocks = json.loads(d["json_text"])["datasetVersion"]["metadataBlocks"]
+        except (ValueError, KeyError, TypeError):
+            continue
+        if not isinstance(blocks, dict):
+            continue
+        for name, block in blocks.items():
+            for pos, f in enumerate((block or {}).get("fields") or []):
+                want[(d["doc_id"], d["dataset_doi"], d["version"], name, pos, f.get("typeName"), f.get("multiple"),
+                      f.get("typeClass"), json.dumps(f.get("value"), sort_keys=True))] += 1
+        if "citation" in blocks and (d["dataset_doi"] not in newest or d["version"] > newest[d["dataset_doi"]][0]):
+            newest[d["dataset_doi"]] = (d["version"], blocks["citation"].get("fields") or [])
+    got = Counter((r.doc_id, r.dataset_doi, r.version, r.block, r.pos, r.type_name, r.multiple, r.type_class,
+                   json.dumps(json.loads(r.value_json), sort_keys=True))
+                  for r in publishing.scan_dataset_metadata(spark, base).collect())
+    assert got == want
+    summary = {r.dataset_doi: r for r in publishing.dataset_citation_summary(spark, base).collect()}
+    assert set(summary) == set(newest)
+    for doi, (version, fields) in newest.items():
+        by_name = {f.get("typeName"): f for f in fields}
+        authors = [a.get("authorName", {}).get("value") for a in (by_name.get("author") or {}).get("value") or []]
+        row = summary[doi]
+        assert (row.version, row.n_fields) == (version, len(fields))
+        assert row.title == (by_name.get("title") or {}).get("value")
+        assert row.production_date == (by_name.get("productionDate") or {}).get("value")
+        assert list(row.authors) == authors
