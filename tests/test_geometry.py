@@ -195,3 +195,33 @@ def test_reprojected_vertices_equal_per_vertex_formula(spark, sf):
     assert set(got) == set(want)
     for k, (lon, lat) in want.items():
         assert math.isclose(got[k][0], lon, abs_tol=1e-9) and math.isclose(got[k][1], lat, abs_tol=1e-9), k
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_boundary_layer_counts_and_boxes(spark, sf):
+    import json
+    import math
+
+    import pyarrow.parquet as pq
+
+    from dasymetry.plans import jobs
+
+    base = data_dir(sf)
+    want = {}
+    for r in pq.read_table(f"{base}/regions.parquet").to_pylist():
+        row = (r["region_name"], None, None, None, None, None, None, None, None)
+        try:
+            g = json.loads(r["geom_geojson"])
+            parts = g["coordinates"] if g["type"] == "MultiPolygon" else [g["coordinates"]]
+            pts = [S.mercator_to_lonlat(x, y) for part in parts for ring in part for x, y in ring]
+            row = (r["region_name"], g["type"].lower(), len(parts), sum(len(p) - 1 for p in parts), len(pts),
+                   min(p[0] for p in pts), min(p[1] for p in pts), max(p[0] for p in pts), max(p[1] for p in pts))
+        except (ValueError, KeyError, TypeError):
+            pass
+        want[r["region_ord"]] = row
+    got = {x.region_ord: tuple(x)[1:] for x in jobs.ingest_boundary_layer(spark, base).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert g[:5] == w[:5], k
+        assert all((a is None and b is None) or math.isclose(a, b, abs_tol=1e-9) for a, b in zip(g[5:], w[5:])), k
