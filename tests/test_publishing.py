@@ -138,3 +138,26 @@ def test_metadata_catalog_and_summary_match_json_module(spark, sf):
         assert row.title == (by_name.get("title") or {}).get("value")
         assert row.production_date == (by_name.get("productionDate") or {}).get("value")
         assert list(row.authors) == authors
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_current_rows_and_manifest_match_plain_reading(spark, sf):
+    base = data_dir(sf)
+    uploads = {r["upload_id"]: r for r in pq.read_table(f"{base}/file_uploads.parquet").to_pylist()}
+    current = {}
+    for r in uploads.values():
+        k = (r["dataset_doi"], r["file_name"])
+        if k not in current or (r["uploaded_at"], r["upload_id"]) > (current[k]["uploaded_at"], current[k]["upload_id"]):
+            current[k] = r
+    want_rows, want_manifest = Counter(), {}
+    for (doi, name), r in current.items():
+        _, recs = plain_read(r["content"])
+        want_rows.update((doi, name, *x) for x in recs or [])
+        stem = name[: -len(".csv.xz")] if name.endswith(".csv.xz") else name
+        variables = None if recs is None else sorted({x[4] for x in recs if x[4] is not None})
+        want_manifest[(doi, name)] = (stem, variables, len(r["content"]), hashlib.md5(r["content"]).hexdigest())
+    got_rows = Counter(tuple(x) for x in publishing.published_rows_current(spark, base).collect())
+    assert got_rows == want_rows
+    got_manifest = {(x.dataset_doi, x.file): (x.name, None if x.variables is None else list(x.variables), x.size, x.md5)
+                    for x in publishing.release_manifest(spark, base).collect()}
+    assert got_manifest == want_manifest
