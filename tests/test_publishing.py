@@ -161,3 +161,35 @@ def test_current_rows_and_manifest_match_plain_reading(spark, sf):
     got_manifest = {(x.dataset_doi, x.file): (x.name, None if x.variables is None else list(x.variables), x.size, x.md5)
                     for x in publishing.release_manifest(spark, base).collect()}
     assert got_manifest == want_manifest
+
+
+def test_bundle_writes_readable_csv_and_metadata(spark, tmp_path):
+    import json
+    import re
+
+    base = data_dir("odd")
+    uploads = {r["upload_id"]: r for r in pq.read_table(f"{base}/file_uploads.parquet").to_pylist()}
+    current = {}
+    for r in uploads.values():
+        k = (r["dataset_doi"], r["file_name"])
+        if k not in current or (r["uploaded_at"], r["upload_id"]) > (current[k]["uploaded_at"], current[k]["upload_id"]):
+            current[k] = r
+    out = tmp_path / "bundle"
+    rows = {(x.dataset_doi, x.file_name): x for x in publishing.export_csv_bundle(spark, base, str(out)).collect()}
+    assert set(rows) == set(current)
+    for k, r in current.items():
+        row = rows[k]
+        if not k[1].endswith(".csv.xz"):
+            assert row.status == "rejected_name"
+            continue
+        _, recs = plain_read(r["content"])
+        if recs is None:
+            assert row.status == "unreadable" and row.n_rows is None
+            continue
+        assert (row.status, row.n_rows) == ("ok", len(recs))
+        folder = out / re.sub(r"[^A-Za-z0-9._-]", "_", k[0])
+        text = (folder / row.csv_name).read_text(encoding="utf-8")
+        _, again = plain_read(lzma.compress(text.encode("utf-8")))
+        assert again == recs
+        json.loads((folder / row.metadata_name).read_text(encoding="utf-8"))
+        assert row.metadata_name != row.csv_name
