@@ -193,3 +193,25 @@ def test_bundle_writes_readable_csv_and_metadata(spark, tmp_path):
         assert again == recs
         json.loads((folder / row.metadata_name).read_text(encoding="utf-8"))
         assert row.metadata_name != row.csv_name
+
+
+def test_release_replaces_by_name_and_reruns_cleanly(spark, tmp_path):
+    from dasymetry.plans import jobs
+
+    base = data_dir("odd")
+    uploads = pq.read_table(f"{base}/file_uploads.parquet").to_pylist()
+    doi = min(r["dataset_doi"] for r in uploads)
+    before = {r["file_name"] for r in uploads if r["dataset_doi"] == doi}
+    name = "release_test.csv.xz"
+    n_est = jobs.region_demographics_frame(spark, base).count()
+    store = str(tmp_path / "store")
+    first = {r.file_name: r for r in publishing.publish_demographics_release(spark, base, doi, name, store).collect()}
+    assert set(first) == before | {name}
+    assert first[name].action == "add" and first[name].n_rows == n_est
+    assert all(first[f].action == "keep" for f in before)
+    again = {r.file_name: r for r in publishing.publish_demographics_release(spark, base, doi, name, store).collect()}
+    assert set(again) == set(first) and again[name].n_rows == n_est
+    stored = spark.read.schema(publishing.STORE_SCHEMA).parquet(store)
+    assert stored.where((stored.dataset_doi == doi) & (stored.file_name == name)).count() == 1
+    with pytest.raises(ValueError):
+        publishing.publish_demographics_release(spark, base, doi, "release_test.csv", str(tmp_path / "other"))
