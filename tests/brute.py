@@ -170,3 +170,40 @@ def brute_allocation_coverage(base, config=DEFAULT_CONFIG):
         cov = None if (t is None or t == 0 or a is None) else a / t
         rows.append((*k, t, a, cov))
     return rows
+
+
+def brute_crosswalk(base, config=DEFAULT_CONFIG):
+    """(level, zone, region, summed parcel weight, eligible parcel rows) from every parcel row."""
+    parcels = pq.read_table(f"{base}/parcels.parquet").to_pylist()
+    assigned = brute_assign(parcels, _regions(base))
+    zones = set()
+    for level, table in (("bg", "bg_facts"), ("tract", "tract_facts")):
+        allowed = config.measures(level)
+        for f in pq.read_table(f"{base}/{table}.parquet").to_pylist():
+            if f["measure"] in allowed and f["year"] in allowed[f["measure"]]:
+                zones.add((level, f["geoid"]))
+    lengths = {"bg": 12, "tract": 11}
+    totals, null_zone = defaultdict(float), set()
+    for p in parcels:
+        g = p["block_geoid"]
+        for level, n in lengths.items():
+            if g is not None and len(g) >= n:
+                if _isnull(p["units"]):
+                    null_zone.add((level, g[:n]))
+                else:
+                    totals[(level, g[:n])] += p["units"]
+    out = {}
+    for p in parcels:
+        best = assigned[(p["parcel_id"], p["block_geoid"], p["geom_wkt"])]
+        g = p["block_geoid"]
+        if best is None or best[1] is None or g is None or len(g) < 12:
+            continue
+        if ("bg", g[:12]) not in zones or ("tract", g[:11]) not in zones:
+            continue
+        for level, n in lengths.items():
+            z = (level, g[:n])
+            w = None if (z in null_zone or totals[z] == 0 or _isnull(p["units"])) else p["units"] / totals[z]
+            k = (level, g[:n], best[1])
+            weight, count = out.get(k, (0.0, 0))
+            out[k] = (None if weight is None or w is None else weight + w, count + 1)
+    return [(*k, w, c) for k, (w, c) in out.items()]

@@ -178,3 +178,12 @@ def test_parcel_region_lookup_equals_per_parcel_route(spark, sf):
     want = [(pid, o, n, names.get(n) if n is not None else None) for pid, (o, n) in best.items()]
     got = jobs.parcel_region_lookup(spark, base).select("parcel_id", "region_ord", "region_name", "region_geoid")
     assert multiset([tuple(r) for r in got.collect()]) == multiset(want)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_crosswalk_equals_per_parcel_route(spark, sf):
+    from tests.brute import brute_crosswalk
+
+    base = data_dir(sf)
+    got = jobs.region_zone_crosswalk(spark, base).select("level", "zone", "region_name", "weight", "n_parcels")
+    assert multiset([tuple(r) for r in got.collect()], 9) == multiset(brute_crosswalk(base), 9)
