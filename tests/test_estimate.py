@@ -187,3 +187,32 @@ def test_crosswalk_equals_per_parcel_route(spark, sf):
     base = data_dir(sf)
     got = jobs.region_zone_crosswalk(spark, base).select("level", "zone", "region_name", "weight", "n_parcels")
     assert multiset([tuple(r) for r in got.collect()], 9) == multiset(brute_crosswalk(base), 9)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_ratios_follow_from_the_sums(spark, sf):
+    import math
+
+    base = data_dir(sf)
+    sums = {(r.region_name, r.year, r.measure): r.value for r in jobs.sum_by_region(spark, base).collect()}
+    areas = {}
+    for r in jobs.region_area(spark, base).collect():
+        if r.region_name is not None:
+            a = areas.get(r.region_name, 0.0)
+            areas[r.region_name] = None if a is None or r.area_m2 is None else a + r.area_m2
+
+    def div(a, b):
+        return None if a is None or b is None or b == 0 else a / b
+
+    want = {}
+    for (name, year, m), v in sums.items():
+        if m.startswith("pop_") and m != "pop_total" and (name, year, "pop_total") in sums:
+            q = div(v, sums[(name, year, "pop_total")])
+            want[(name, year, "perc_" + m[4:])] = None if q is None else q * 100
+        if m == "pop_total":
+            want[(name, year, "density")] = div(v, areas.get(name))
+    got = {(r.region_name, r.year, r.measure): r.value for r in jobs.percent_of_total(spark, base).collect()}
+    got.update({(r.region_name, r.year, r.measure): r.value for r in jobs.population_density(spark, base).collect()})
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert (v is None and got[k] is None) or math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-15), k
