@@ -26,6 +26,7 @@ from dasymetry.llm.components import connected_components
 from dasymetry.llm.text import checkpoint, stored, word_lists
 from dasymetry.session import ship_package
 
+COMMON = 10_000
 _LOW_BITS = np.uint64(0x0101010101010101)
 _SHIFTS = np.arange(8, dtype=np.uint64)[:, None]
 
@@ -111,7 +112,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
         return pa.array([fingerprint(t.as_py(), shingle) for t in texts.cast(pa.binary())], pa.int64())
 
     marks = stored(docs.select("doc_id", fingerprints(F.col("text").cast("string")).alias("fingerprint")), "simhash")
-    distinct = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
 
     free = list(combinations(range(8), max_bits))
     kept = [_signed((1 << 64) - 1 - sum(255 << 8 * byte for byte in some)) for some in free]
@@ -122,7 +123,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
                  for f, k in zip(lists.to_pylist(), which.to_pylist(), strict=True)]
         return pa.array(links, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    postings = distinct.select("fingerprint", F.posexplode(F.array(
+    # Few bytes become many postings, so they are spread out first.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    postings = distinct.repartition(tasks).select("fingerprint", F.posexplode(F.array(
         *(F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in kept))).alias("which", "shared_bytes"))
     lists = postings.groupBy("which", "shared_bytes").agg(
         F.collect_list("fingerprint").alias("list")).where(F.size("list") > 1)
@@ -134,6 +137,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     linked = grouped.join(smallest, "root").select("fingerprint", "component_id")
     named = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    return marks.join(named, "fingerprint").select(
+        "fingerprint", "n", F.coalesce("component_id", "first_id").alias("component_id"))
+
+    # Fewer than COMMON fingerprints can each have more than 1/COMMON of the documents. They are broadcast, so
+    # that a large group of copies stays spread out; the others meet their documents by fingerprint.
+    common = named.where(F.col("n") > marks.count() // COMMON)
+    rest = marks.join(F.broadcast(common), "fingerprint", "left_anti").join(named, "fingerprint")
+    return marks.join(F.broadcast(common), "fingerprint").unionByName(rest).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
