@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dasymetry.llm import decontaminate, ring, simhash, token_files
+from dasymetry.llm import (
+    class_lm,
+    credentials,
+    decontaminate,
+    language,
+    license_scan,
+    line_quality,
+    mixing,
+    ring,
+    simhash,
+    token_files,
+)
 from dasymetry.llm.text import documents, stored
 from dasymetry.session import job_dir
 from dasymetry.sources.tables import table_path
@@ -57,3 +68,60 @@ def token_id_files(spark: SparkSession, base: str, tokenizer: str | None = None)
     token_files.write_blocks(tokens, codes, path)
     return token_files.read_blocks(spark, path, codes).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _held_out(share: int, remainder: int) -> Column:
+    """True for about one document in `share`, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % share == remainder
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents is held out from training."""
+    docs = documents(spark, base, "doc_id", "text", "lang")
+    model = language.train(docs.where(~_held_out(4, 2)))
+    found = docs.select("doc_id", _held_out(4, 2).alias("held_out"),
+                        language.identified(model, F.col("text"), docs).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def class_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Class-model log10 probability of every document; a tenth of the documents is held out from training."""
+    docs = documents(spark, base, "doc_id", "text").withColumn("held_out", _held_out(10, 0))
+    model, counts = class_lm.train(docs.where(~F.col("held_out")))
+    return class_lm.score(docs, model, counts).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.vocab.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """License notices in all documents."""
+    return license_scan.find_notices(documents(spark, base, "doc_id", "text"))
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes of every document."""
+    return mixing.mix(documents(spark, base, "doc_id", "text", "source")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def leaked_credentials(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets and linked parts of credentials in every document, as kind:start:end."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = credentials.find_credentials(documents(spark, base, "doc_id", "text"))
+    strong = [part.kind for part in credentials.PARTS if not part.weak]
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(number, strong),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(strong))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
+
+
+def text_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return line_quality.with_quality(documents(spark, base, "doc_id", "text", "source")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,3 +51,23 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = job_dir(df.sparkSession, job)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_words(text: Column) -> Column:
+    """The words of a text as an array; empty for NULL."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once, however often `body` uses it, even inside lambdas."""
+    return F.transform(F.array(value), body)[0]
+
+
+def window_hashes(hashes: Column, size: int) -> Column:
+    """64-bit hash of every `size` consecutive entries of an array of hashes; empty if there are fewer."""
+    def windows(h: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(h) - size, F.lit(0)))
+        return F.when(F.size(h) >= size, F.transform(starts, lambda k: F.xxhash64(*(h[k + i] for i in range(size))))).otherwise(
+            F.array().cast("array<bigint>"))
+
+    return let(hashes, windows)

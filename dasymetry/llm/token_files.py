@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,12 @@ class Encoder:
         return np.frombuffer(ids, self.dtype)
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The encoder of this worker process; later tasks find the pieces of earlier ones."""
+    return Encoder(path)
+
+
 def as_ids(data: bytes, n: int) -> np.ndarray:
     """Stored ids; two or four bytes each."""
     return np.frombuffer(data, f"<u{len(data) // n}")
@@ -178,10 +185,10 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        coder = encoder(tokenizer)
+        end = np.array([end_id], coder.dtype)
         for batch in batches:
-            end = np.array([end_id], encoder.dtype)
-            ids = [np.append(encoder.encode(t.as_py() or ""), end) for t in batch["text"]]
+            ids = [np.append(coder.encode(t.as_py() or ""), end) for t in batch["text"]]
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_ids": pa.array([len(x) for x in ids], pa.int64()),
                 "ids": pa.array([x.tobytes() for x in ids], pa.binary())})

@@ -16,4 +16,5 @@ def words(text):
 
 def prose(seed, n):
     """`n` made-up words, different for each seed."""
-    return " ".join(f"w{(seed * 7919 + k * k * 31 + k) % 9973}" for k in range(n))
+    numbers = " ".join(f"w{(seed * 7919 + k * k * 31 + k) % 9973}" for k in range(n))
+    return numbers.translate(str.maketrans("0123456789", "abcdefghij"))

@@ -30,7 +30,7 @@ def groups(fingerprints, max_bits):
 def test_fingerprints_and_groups_match_brute_force(spark):
     base = prose(1, 400)
     texts = [None, "", " \t", "one", "One two", "Ünï Çode Ünï", base, base.upper(), base + " tail",
-             *(base.replace(f"w{k} ", "edited ", 1) for k in range(1, 9000, 450)), *(prose(s, 60) for s in range(30)),
+             *(" ".join([*base.split()[:k], "edited", *base.split()[k + 1:]]) for k in range(0, 400, 20)), *(prose(s, 60) for s in range(30)),
              "again and again " * 300]
     rows = sorted(simhash.near_duplicates(docs(spark, texts)).collect())
     expected = [plain_fingerprint(t) for t in texts]
