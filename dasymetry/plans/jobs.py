@@ -77,16 +77,28 @@ def split_measure_year(spark: SparkSession, base: str) -> DataFrame:
     return names.select("name", split_measure(F.col("name")).alias("measure"), split_year(F.col("name")).alias("year"))
 
 
+def measure_labels(spark: SparkSession, base: str, config: MeasureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """'count' or 'ratio' for every output measure of the configuration, and whether the facts hold its source.
+
+    A measure that the facts lack keeps its label; `in_facts` tells it apart.
+    """
+    facts = (_t(spark, base, "bg_facts").select("measure")
+             .unionByName(_t(spark, base, "tract_facts").select("measure")).distinct())
+    labels = []
+    for source in config.count_measures():
+        labels.append((source, source, "count"))
+        if source == "pop_total":
+            labels.append((source, "density", "ratio"))
+        elif source.startswith("pop_"):
+            labels.append((source, f"perc_{source.removeprefix('pop_')}", "ratio"))
+    rows = spark.createDataFrame(labels, "source string, measure string, measure_type string")
+    return (rows.join(facts.select(F.col("measure").alias("found")), F.col("source") == F.col("found"), "left")
+            .select("measure", "measure_type", F.col("found").isNotNull().alias("in_facts")))
+
+
 def label_measure_type(spark: SparkSession, base: str, config: MeasureConfig = DEFAULT_CONFIG) -> DataFrame:
-    """'count' or 'ratio' for each output measure of the configuration found in the facts."""
-    present = (_t(spark, base, "bg_facts").select("measure")
-               .unionByName(_t(spark, base, "tract_facts").select("measure")).distinct())
-    counts = present.where(F.col("measure").isin(config.count_measures()))
-    percs = (counts.where(F.col("measure").startswith("pop_") & (F.col("measure") != "pop_total"))
-             .select(F.concat(F.lit("perc_"), F.substring("measure", 5, 1000)).alias("measure")))
-    density = counts.where(F.col("measure") == "pop_total").select(F.lit("density").alias("measure"))
-    return (counts.withColumn("measure_type", F.lit("count"))
-            .unionByName(percs.unionByName(density).withColumn("measure_type", F.lit("ratio"))))
+    """'count' or 'ratio' for every output measure of the configuration."""
+    return measure_labels(spark, base, config).select("measure", "measure_type")
 
 
 # ------------------------------------------------------------------ parcels

@@ -8,7 +8,8 @@ is, and a rerun rewrites the same partition instead of adding a copy.
 
 from __future__ import annotations
 
-import re
+import uuid
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -90,8 +91,9 @@ def write_csv_xz(spark: SparkSession, base: str, out: str | None = None, files:
 
 # ------------------------------------------------------------------ export
 
-def _safe(name: str) -> str:
-    return re.sub(r"[^A-Za-z0-9._-]", "_", name)
+def path_name(name: str) -> str:
+    """A dataset or file name as one path component; different names stay different."""
+    return quote(name, safe=" ")
 
 
 def _export_batches(out_dir: str):
@@ -109,11 +111,12 @@ def _export_batches(out_dir: str):
                 if reason is not None:
                     out.append((doi, name, csv_name, meta_name, "unreadable", None))
                     continue
-                folder = f"{root}/{_safe(doi)}"
+                folder = f"{root}/{path_name(doi)}"
                 fs.create_dir(folder, recursive=True)
                 for target, payload in ((csv_name, csv_xz.format_csv(recs)),
                                         (meta_name, citation if isinstance(citation, str) else "null")):
-                    tmp = f"{folder}/.{target}.tmp"
+                    target = path_name(target)
+                    tmp = f"{folder}/.{target}.{uuid.uuid4().hex}.tmp"
                     with fs.open_output_stream(tmp) as f:
                         f.write(payload.encode("utf-8"))
                     fs.move(tmp, f"{folder}/{target}")

@@ -40,15 +40,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str | list) ->
     Uses dynamic partition overwrite, so a rerun rewrites the same partition
     and leaves exactly one copy of its rows.
     """
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
-        df.write.mode("overwrite").partitionBy(*cols).parquet(path)
-    finally:
-        spark.conf.set(key, before)
+    cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
 def log(spark: SparkSession, message: str) -> None:
