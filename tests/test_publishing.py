@@ -165,7 +165,7 @@ def test_current_rows_and_manifest_match_plain_reading(spark, sf):
 
 def test_bundle_writes_readable_csv_and_metadata(spark, tmp_path):
     import json
-    import re
+    from urllib.parse import quote
 
     base = data_dir("odd")
     uploads = {r["upload_id"]: r for r in pq.read_table(f"{base}/file_uploads.parquet").to_pylist()}
@@ -187,11 +187,11 @@ def test_bundle_writes_readable_csv_and_metadata(spark, tmp_path):
             assert row.status == "unreadable" and row.n_rows is None
             continue
         assert (row.status, row.n_rows) == ("ok", len(recs))
-        folder = out / re.sub(r"[^A-Za-z0-9._-]", "_", k[0])
-        text = (folder / row.csv_name).read_text(encoding="utf-8")
+        folder = out / quote(k[0], safe=" ")
+        text = (folder / quote(row.csv_name, safe=" ")).read_text(encoding="utf-8")
         _, again = plain_read(lzma.compress(text.encode("utf-8")))
         assert again == recs
-        json.loads((folder / row.metadata_name).read_text(encoding="utf-8"))
+        json.loads((folder / quote(row.metadata_name, safe=" ")).read_text(encoding="utf-8"))
         assert row.metadata_name != row.csv_name
 
 
