@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,6 +82,24 @@ def parcel_geometry(wkt: Column) -> Column:
     return _udf("parcel_geometry", _parcel_geometry, PARCEL_GEOMETRY_TYPE, nondeterministic=True)(wkt)
 
 
+_OUTLINE = pa.struct([("kind", pa.string()), ("coords", pa.list_(pa.list_(pa.list_(pa.list_(pa.float64())))))])
+
+
+def parcel_outline(wkt: Column) -> Column:
+    """struct<kind, coords> of parcel WKT: parts, rings and [x, y] vertices as written; NULLs if unusable."""
+    from pyspark.sql import SparkSession
+
+    from dasymetry.session import ship_package
+
+    ship_package(SparkSession.getActiveSession())
+
+    @F.arrow_udf("struct<kind:string, coords:array<array<array<array<double>>>>>")
+    def outline(texts: pa.Array) -> pa.Array:
+        return pa.array([dict(zip(("kind", "coords"), S.parse_wkt(text)[1:])) for text in texts.to_pylist()], _OUTLINE)
+
+    return outline(wkt)
+
+
 def _meets(region_json, wkt):
     region = _shape_from_json(region_json)
     status, _, parts = S.parse_wkt(wkt)

@@ -47,6 +47,26 @@ MAX_BROADCAST_VERTICES = 500_000
 CELL_ROWS_PER_TASK = 1_000_000
 
 
+#: Coordinate systems of the stored layers: degrees for parcels, Web Mercator metres for regions.
+PARCEL_SRID, REGION_SRID = 4326, 3857
+
+
+def check_region_reference(regions: DataFrame) -> DataFrame:
+    """`regions`, or an error if a row is in another coordinate system than REGION_SRID."""
+    other = regions.where(~F.col("srid").eqNullSafe(F.lit(REGION_SRID))).select("srid").first()
+    if other is not None:
+        raise ValueError(f"regions must have srid {REGION_SRID}, found {other['srid']}")
+    return regions
+
+
+def without_foreign_outlines(parcels: DataFrame) -> DataFrame:
+    """`parcels` with a NULL outline where the coordinate system is not PARCEL_SRID.
+
+    Such rows cannot be placed, but their units still count in their zone.
+    """
+    return parcels.withColumn("geom_wkt", F.when(F.col("srid") == PARCEL_SRID, F.col("geom_wkt")))
+
+
 def region_layer(regions: DataFrame, source: str = "mercator") -> DataFrame:
     """Boundary layer converted to lon/lat, with boxes, counts and areas.
 

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from dasymetry.config import DEFAULT_CONFIG, MeasureConfig
 from dasymetry.functions.columns import split_measure, split_year
+from dasymetry.functions.udfs import parcel_outline
 from dasymetry.operators import allocate as A
 from dasymetry.operators import indicators as I
 from dasymetry.operators import reshape as R
 from dasymetry.operators import spatial as SP
 from dasymetry.plans import demographics as D
+from dasymetry.plans import gaps
 from dasymetry.plans import reports as RP
-from dasymetry.session import job_dir, shared_dir
+from dasymetry.session import job_dir, shared_dir, spread_over_cores
 from dasymetry.sources import facts as FA
 from dasymetry.sources import sinks
 from dasymetry.sources.tables import read_table, union_tables as _union
@@ -29,8 +31,9 @@ def _t(spark, base, name):
 
 
 def estimate(spark: SparkSession, base: str, config: MeasureConfig = DEFAULT_CONFIG) -> D.Estimate:
-    return D.build_estimate(_t(spark, base, "parcels"), _t(spark, base, "bg_facts"),
-                            _t(spark, base, "tract_facts"), _t(spark, base, "regions"), config)
+    return D.build_estimate(SP.without_foreign_outlines(_t(spark, base, "parcels")), _t(spark, base, "bg_facts"),
+                            _t(spark, base, "tract_facts"), SP.check_region_reference(_t(spark, base, "regions")),
+                            config)
 
 
 # ------------------------------------------------------------------ sources
@@ -163,9 +166,10 @@ def distinct_geometry(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_parcels(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Typed parcels with geometry facts and a problem label; valid rows and the
-    quarantine are stored as two tables, and the row counts are logged."""
-    typed = R.classify_parcels(_t(spark, base, "parcels"))
+    """Typed parcels with their coordinates, geometry facts and a problem label; valid rows and
+    the quarantine are stored as two tables, and the row counts are logged."""
+    typed = R.classify_parcels(_t(spark, base, "parcels")).withColumn(
+        "coords", parcel_outline(F.col("geom_wkt"))["coords"])
     out = out or job_dir(spark, "parcels")
     stored = sinks.save_and_read(typed, f"{out}/all", "overwrite")
     sinks.save(stored.where("valid"), f"{out}/parcels", "overwrite")
@@ -176,6 +180,25 @@ def ingest_parcels(spark: SparkSession, base: str, out: str | None = None) -> Da
     return stored.select("parcel_id", "block_geoid", "units", "geom_kind", "n_parts", "n_vertices", "valid", "problem")
 
 
+def scan_spatial_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Parcels with their outlines as coordinates, stored so that later jobs need not read text again.
+
+    Parcels in another coordinate system than longitude and latitude are stored apart.
+    """
+    parcels = _t(spark, base, "parcels")
+    here = F.col("srid").eqNullSafe(F.lit(SP.PARCEL_SRID))
+    outline = parcel_outline(F.col("geom_wkt"))
+    table = spread_over_cores(parcels.where(here).select("parcel_id", "block_geoid", "units", "srid", "geom_wkt")).select(
+        "parcel_id", "block_geoid", "units", "srid", outline["kind"].alias("geom_kind"), outline["coords"].alias("coords"))
+    out = out or job_dir(spark, "spatial_parcels")
+    sinks.save(parcels.where(~here), f"{out}/quarantine", "overwrite")
+    return sinks.save_and_read(table, f"{out}/parcels", "overwrite")
+
+
+def spatial_reference_check(spark: SparkSession, base: str) -> DataFrame:
+    return RP.spatial_reference_check(_t(spark, base, "parcels"), _t(spark, base, "regions"))
+
+
 def parcel_quality_report(spark: SparkSession, base: str) -> DataFrame:
     return RP.parcel_quality_report(_t(spark, base, "parcels"))
 
@@ -222,7 +245,8 @@ def region_name_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 def spatial_join_intersects(spark: SparkSession, base: str) -> DataFrame:
     """Every (region, distinct parcel shape) pair whose closed shapes share a point."""
-    return SP.intersecting_pairs(_t(spark, base, "parcels"), SP.region_layer(_t(spark, base, "regions")))
+    return SP.intersecting_pairs(SP.without_foreign_outlines(_t(spark, base, "parcels")),
+                                 SP.region_layer(SP.check_region_reference(_t(spark, base, "regions"))))
 
 
 def assign_region(spark: SparkSession, base: str) -> DataFrame:
@@ -289,6 +313,27 @@ def allocation_coverage(spark: SparkSession, base: str) -> DataFrame:
     return D.allocation_coverage(estimate(spark, base))
 
 
+def allocation_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Block-group populations predicted from tract totals, beside the census."""
+    return gaps.allocation_accuracy(_t(spark, base, "parcels"), _t(spark, base, "bg_facts"), _t(spark, base, "tract_facts"))
+
+
+def missing_estimate_causes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Why neighbourhood counts are missing; the records at fault are stored as a repair list."""
+    causes, parcels, facts = gaps.missing_estimate_causes(estimate(spark, base))
+    out = out or job_dir(spark, "repair_list")
+    sinks.save(parcels, f"{out}/parcels", "overwrite")
+    sinks.save(facts, f"{out}/facts", "overwrite")
+    return causes
+
+
+def region_estimates_moe(spark: SparkSession, base: str) -> DataFrame:
+    """Neighbourhood counts and margins of error from what is known."""
+    return gaps.region_estimates_moe(
+        SP.without_foreign_outlines(_t(spark, base, "parcels")), _t(spark, base, "bg_facts"),
+        _t(spark, base, "tract_facts"), SP.check_region_reference(_t(spark, base, "regions")))
+
+
 def region_profile_wide(spark: SparkSession, base: str) -> DataFrame:
     """One row per neighbourhood: area and every yearly count, percentage and density as columns."""
     return D.region_profile_wide(estimate(spark, base))
@@ -301,32 +346,33 @@ def region_demographics_frame(spark: SparkSession, base: str, config: MeasureCon
 
 def region_demographics(spark: SparkSession, base: str, out: str | None = None, mode: str = "overwrite") -> DataFrame:
     """The project's main job: the neighbourhood estimate, stored with an explicit save mode
-    and returned as stored."""
+    and returned as stored. Results of earlier runs stay readable."""
     out = out or f"{shared_dir(spark)}/dasymetry/tables/region_demographics"
-    return sinks.save_and_read(region_demographics_frame(spark, base), out, mode)
+    return sinks.save_version(region_demographics_frame(spark, base), out, mode)
 
 
 def write_table(spark: SparkSession, base: str, out: str | None = None, mode: str = "overwrite") -> DataFrame:
     """Store the estimate at `out` in save mode error, overwrite or append; returns the stored rows."""
     out = out or job_dir(spark, "region_demographics")
-    return sinks.save_and_read(region_demographics_frame(spark, base), out, mode)
+    return sinks.save_version(region_demographics_frame(spark, base), out, mode)
 
 
 def region_demographics_county_refresh(spark: SparkSession, base: str, county: str | None = None,
                                        out: str | None = None) -> DataFrame:
     """Recompute one county and replace only that county's partition of the stored table.
 
-    With no county given, the first county of the block-group facts is refreshed.
+    The new rows are complete before the old ones go, and a county that no
+    longer has rows becomes empty. With no county given, the first county of
+    the block-group facts is refreshed.
     """
     if county is None:
         first = (_t(spark, base, "bg_facts").select(F.substring("geoid", 1, 5).alias("c"))
                  .where(F.length("c") == 5).agg(F.min("c")).first()[0])
         county = first or ""
     config = DEFAULT_CONFIG.with_counties(county)
-    rows = region_demographics_frame(spark, base, config).select(F.lit(county).alias("county"), "*")
+    shared_dir(spark)
+    rows = region_demographics_frame(spark, base, config).select(F.lit(county).alias("county"), "*").checkpoint()
     out = out or f"{shared_dir(spark)}/dasymetry/tables/region_demographics_by_county"
-    sinks.overwrite_partitions(rows, out, "county")
-    # The stored schema keeps county as text: inference would read "01001" back as the number 1001.
-    return spark.read.schema(rows.schema).parquet(out).where(F.col("county") == county).select(
-        "county", "geoid", "region_type", "region_name", "year", "measure", "value", "measure_type")
+    sinks.save(rows.drop("county"), f"{out}/county={county}", "overwrite")
+    return rows
 

@@ -53,6 +53,32 @@ def published_rows_current(spark: SparkSession, base: str) -> DataFrame:
     return U.published_rows_current(_uploads(spark, base))
 
 
+def get_data_file(spark: SparkSession, base: str, dataset_doi: str | None = None, file_name: str | None = None,
+                  out: str | None = None) -> DataFrame:
+    """Typed rows of one published file; its dataset's citation is stored beside them as JSON.
+
+    Without a name, the first current file that can be read is fetched.
+    """
+    up = _uploads(spark, base)
+    if dataset_doi is None or file_name is None:
+        first = U.first_readable_file(up)
+        if first is None:
+            raise FileNotFoundError("no current file can be read")
+        dataset_doi, file_name = first
+    rows = U.data_file(up, dataset_doi, file_name)
+    documents = read_table(spark, base, "dataset_metadata").where(F.col("dataset_doi") == dataset_doi)
+    M.latest_readable(M.parse_documents(documents)).where("citation_json is not null").select(
+        "citation_json").write.text(f"{out or job_dir(spark, 'data_file')}/citation")
+    return rows
+
+
+def published_file_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Records added to, removed from or altered in each published file since its previous upload."""
+    up = U.distinct_uploads(_uploads(spark, base))
+    parsed = sinks.save_and_read(csv_xz.parse_files(up), job_dir(spark, "parsed_uploads"))
+    return U.published_file_changes(up, parsed)
+
+
 def release_manifest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The manifest of current files; also written as one JSON document per dataset."""
     manifest = U.release_manifest(_uploads(spark, base))
@@ -60,13 +86,26 @@ def release_manifest(spark: SparkSession, base: str, out: str | None = None) ->
     return manifest
 
 
+def _published_files(spark: SparkSession, store: str, first: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The store of published files; a new or empty one starts with the files of `first`."""
+    stored = sinks.read_if_exists(spark, store, STORE_SCHEMA)
+    if stored is None or stored.isEmpty():
+        sinks.overwrite_partitions(U.store_rows(first, uploads), store, ["dataset_doi", "file_name"])
+        stored = spark.read.schema(STORE_SCHEMA).parquet(store)
+    return stored
+
+
 def publish_upsert(spark: SparkSession, base: str, cutoff: str = "2019-01-01T00:00:00Z",
                    store: str | None = None) -> DataFrame:
-    """Apply the uploads from `cutoff` on to the files published before it, replacing by name."""
+    """Apply the uploads from `cutoff` on to the files published before it, replacing by name.
+
+    A new `store` starts with the files published before `cutoff`; in an
+    existing one only the named files are replaced.
+    """
     up = _uploads(spark, base)
     actions, existing, incoming = U.publish_upsert(up, cutoff)
     store = store or job_dir(spark, "published_store")
-    sinks.save(U.store_rows(existing, up), store, "overwrite", partition_by=["dataset_doi", "file_name"])
+    _published_files(spark, store, existing, up)
     sinks.overwrite_partitions(U.store_rows(incoming, up), store, ["dataset_doi", "file_name"])
     return actions
 
@@ -157,6 +196,8 @@ def publish_demographics_release(spark: SparkSession, base: str, dataset_doi: st
     Steps: stack the result tables by column name; write the xz file
     completely (staged, then committed); put its bytes into the store with a
     dynamic partition overwrite of that one name; rewrite the manifest.
+    A `store` that exists keeps all its other files, so pass the same one to
+    every release. A new store starts with the current uploads.
     """
     if not file_name.endswith(U.SUFFIX):
         raise ValueError(f"release file name must end in {U.SUFFIX}: {file_name!r}")
@@ -171,8 +212,9 @@ def publish_demographics_release(spark: SparkSession, base: str, dataset_doi: st
     new_file = (spark.read.format("binaryFile").load(f"{run}/file/{stem}{U.SUFFIX}")
                 .select(F.lit(-1).cast("bigint").alias("upload_id"), "content",
                         F.lit(dataset_doi).alias("dataset_doi"), F.lit(file_name).alias("file_name")))
-    before = U.list_data_files(up).where(F.col("dataset_doi") == dataset_doi).select("file_name")
-    sinks.save(U.store_rows(U.list_data_files(up), up), store, "overwrite", partition_by=["dataset_doi", "file_name"])
+    # Names are written down before the store changes.
+    before = _published_files(spark, store, U.list_data_files(up), up).where(
+        F.col("dataset_doi") == dataset_doi).select("file_name").distinct().checkpoint()
     sinks.overwrite_partitions(new_file, store, ["dataset_doi", "file_name"])
     stored = spark.read.schema(STORE_SCHEMA).parquet(store)
     manifest_rows = stored.select("dataset_doi", "file_name", "content")

@@ -49,6 +49,14 @@ def project_rename(facts: DataFrame) -> DataFrame:
     return facts.select(F.col("geoid").alias("zone"), "year", "measure", "value")
 
 
+def latest_facts(facts: DataFrame) -> DataFrame:
+    """One row per geoid, year and measure: value and margin of the latest load, the largest where loads tie."""
+    def newest(column: str) -> Column:
+        return F.max(F.struct("loaded_at", column))[column].alias(column)
+
+    return facts.groupBy("geoid", "year", "measure").agg(newest("value"), newest("moe"))
+
+
 def selected_facts(bg_facts: DataFrame, tract_facts: DataFrame, config: MeasureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Selected facts of both levels in one long table: level, zone, year, measure, value."""
     parts = []

@@ -8,8 +8,11 @@ failed or retried task never leaves partial files in the table.
 from __future__ import annotations
 
 import logging
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SAVE_MODES = ("error", "errorifexists", "overwrite", "append", "ignore")
 
@@ -34,6 +37,54 @@ def save_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing is stored there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _current_version(spark: SparkSession, path: str) -> tuple[int, list[str]]:
+    """Number and row folders of the latest complete version of a table; (0, []) before the first."""
+    versions = read_if_exists(spark, f"{path}/versions", "number long, folders array<string>")
+    latest = None if versions is None else versions.agg(F.max(F.struct("number", "folders")).alias("v")).first()["v"]
+    return (latest["number"], latest["folders"]) if latest else (0, [])
+
+
+def read_version(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows of the latest complete version that `save_version` stored at `path`."""
+    _, folders = _current_version(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"no table is stored at {path}")
+    return spark.read.schema(schema).parquet(*(f"{path}/{folder}" for folder in folders))
+
+
+def save_version(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Store `df` as the next version of the table at `path` and return the table.
+
+    Rows go to a folder of their own, which the table takes up only once it
+    is complete. A run that fails leaves the table as it was, and DataFrames
+    read from earlier versions stay valid. 'error' fails if the table exists,
+    'overwrite' replaces its rows, 'append' adds to them. Folders of replaced
+    versions stay until the table's owner removes them.
+    """
+    if mode not in ("error", "overwrite", "append"):
+        raise ValueError(f"unknown save mode {mode!r}; use error, overwrite or append")
+    spark = df.sparkSession
+    number, folders = _current_version(spark, path)
+    if folders and mode == "error":
+        raise FileExistsError(f"a table is stored at {path}")
+    folder = f"rows-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{folder}")
+    version = [(number + 1, [*(folders if mode == "append" else []), folder])]
+    spark.createDataFrame(version, "number long, folders array<string>").coalesce(1).write.mode("append").parquet(
+        f"{path}/versions")
+    return read_version(spark, path, df.schema)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str | list) -> None:
     """Replace only the partitions present in `df`; other partitions of the table stay.
 

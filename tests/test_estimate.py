@@ -109,7 +109,7 @@ def test_repeated_names_fail(spark):
         D.region_demographics(est, names)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.001", "filled", "odd"])
 def test_sum_by_region_equals_per_parcel_route(spark, sf):
     base = data_dir(sf)
     got = jobs.sum_by_region(spark, base).collect()
@@ -129,7 +129,7 @@ def test_approx_parcel_counts_are_exact_when_small_and_close_otherwise(spark):
     assert abs(got["r2000"] - 2000) <= 0.05 * 2000
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.001", "filled", "odd"])
 def test_unassigned_parcels_equal_per_parcel_route(spark, sf):
     from tests.brute import brute_unassigned
 
@@ -138,7 +138,7 @@ def test_unassigned_parcels_equal_per_parcel_route(spark, sf):
     assert multiset([tuple(r) for r in got], 9) == multiset(brute_unassigned(base), 9)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.001", "filled", "odd"])
 def test_allocation_coverage_equals_per_parcel_route(spark, sf):
     from tests.brute import brute_allocation_coverage
 
@@ -148,7 +148,7 @@ def test_allocation_coverage_equals_per_parcel_route(spark, sf):
     assert multiset([tuple(r) for r in got], 9) == multiset(brute_allocation_coverage(base), 9)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.001", "filled", "odd"])
 def test_crosswalk_joined_to_facts_gives_the_region_sums(spark, sf):
     from dasymetry.functions.columns import strict_sum
 
@@ -162,7 +162,7 @@ def test_crosswalk_joined_to_facts_gives_the_region_sums(spark, sf):
         [(*k, v) for k, v in sums.items() if v is None or v != 0], 9)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.001", "filled", "odd"])
 def test_parcel_region_lookup_equals_per_parcel_route(spark, sf):
     import pyarrow.parquet as pq
 
@@ -180,7 +180,7 @@ def test_parcel_region_lookup_equals_per_parcel_route(spark, sf):
     assert multiset([tuple(r) for r in got.collect()]) == multiset(want)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.001", "filled", "odd"])
 def test_crosswalk_equals_per_parcel_route(spark, sf):
     from tests.brute import brute_crosswalk
 
@@ -189,7 +189,7 @@ def test_crosswalk_equals_per_parcel_route(spark, sf):
     assert multiset([tuple(r) for r in got.collect()], 9) == multiset(brute_crosswalk(base), 9)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.001", "filled", "odd"])
 def test_ratios_follow_from_the_sums(spark, sf):
     import math
 
@@ -216,3 +216,8 @@ def test_ratios_follow_from_the_sums(spark, sf):
     assert set(got) == set(want)
     for k, v in want.items():
         assert (v is None and got[k] is None) or math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-15), k
+
+
+def test_filled_tables_give_numbers(spark):
+    rows = jobs.region_demographics_frame(spark, data_dir("filled")).collect()
+    assert rows and sum(r.value is not None for r in rows) > 0.9 * len(rows)

@@ -41,6 +41,9 @@ def test_meets_edge_cases():
     with_hole = shape("POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (3 3, 7 3, 7 7, 3 7, 3 3))")
     ell = shape("POLYGON ((0 0, 10 0, 10 4, 4 4, 4 10, 0 10, 0 0))")
     assert not S.shapes_meet(with_hole, shape(box(4, 4, 5, 5)))        # inside the hole
+    twice = S.Shape(square.parts + shape(box(2, 2, 12, 12)).parts)
+    assert S.shapes_meet(twice, shape(box(4, 4, 5, 5)))                # where two parts overlap
+    assert S.interiors_overlap(twice, shape(box(4, 4, 5, 5)))
     assert S.shapes_meet(with_hole, shape(box(2, 2, 4, 4)))            # crosses the hole's edge
     assert not S.shapes_meet(ell, shape(box(6, 6, 8, 8)))              # in the notch
     assert S.shapes_meet(shape(box(0, 4, 10, 6)), shape(box(4, 0, 6, 10)))  # crossing bars

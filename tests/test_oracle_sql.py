@@ -3,7 +3,7 @@
 import pytest
 
 from dasymetry.plans import check_sql as Q
-from dasymetry.plans import jobs, publishing
+from dasymetry.plans import gaps, jobs, publishing
 from dasymetry.streaming import jobs as streaming
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -33,6 +33,7 @@ CASES = {
     "derive_file_names": (publishing.derive_file_names, Q.DERIVE_FILE_NAMES_SQL),
     "list_data_files": (publishing.list_data_files, Q.LIST_DATA_FILES_SQL),
     "publish_upsert": (publishing.publish_upsert, Q.PUBLISH_UPSERT_SQL),
+    "allocation_accuracy": (jobs.allocation_accuracy, gaps.ALLOCATION_ACCURACY_SQL),
 }
 
 
