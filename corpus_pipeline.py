@@ -25,11 +25,15 @@ def with_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    A group whose documents all lack an id keeps them.
+    Documents without an id come after all others. Rows that share an id are
+    told apart by their text, and repeated rows leave one.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")
+    key = F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("_key", key)
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle=3, max_bits=2)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

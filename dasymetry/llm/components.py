@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dasymetry.llm.text import checkpoint
+from dasymetry.llm.text import stored
 
 
 def _with_least(links: DataFrame) -> DataFrame:
@@ -20,19 +20,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours to its least neighbour, then its smaller ones. Chains shrink
     geometrically, and no step gathers the neighbours of a node in one place.
-    Each round is stored in the shared checkpoint folder. NULL nodes and links
+    Each round is stored in the shared folder. NULL nodes and links
     of a node to itself are ignored; without links the result is empty.
     """
-    links = checkpoint(links.select("a", "b").where("a <> b").distinct())
+    links = stored(links.select("a", "b").where("a <> b").distinct(), "components")
     seen = None
     while True:
         both = links.union(links.select("b", "a"))
         large = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         down = large.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         small = _with_least(down)
-        links = checkpoint(
+        links = stored(
             small.select(F.col("b").alias("a"), F.col("least").alias("b"))
-            .union(small.select("a", F.col("least").alias("b"))).where("a <> b").distinct())
+            .union(small.select("a", F.col("least").alias("b"))).where("a <> b").distinct(), "components")
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == seen:
             break

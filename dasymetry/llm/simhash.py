@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dasymetry.llm.components import connected_components
-from dasymetry.llm.text import checkpoint, stored, word_lists
+from dasymetry.llm.text import stored, word_lists
 from dasymetry.session import ship_package
 
 COMMON = 10_000
@@ -99,7 +99,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     """(doc_id, fingerprint, component_id) of every document.
 
     `component_id` is the smallest `doc_id` reachable over links of at most
-    `max_bits` (0 to 3) differing bits, the document itself included.
+    `max_bits` (0 to 3) differing bits, the document itself included. Ids can be of any type that has an order.
     NULL and empty texts have fingerprint 0 and link like any other. Repeated
     rows stay repeated; an empty table gives an empty result. Other columns
     are not read.
@@ -130,7 +130,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     lists = postings.groupBy("which", "shared_bytes").agg(
         F.collect_list("fingerprint").alias("list")).where(F.size("list") > 1)
     links = lists.select(F.explode(verified("list", "which")).alias("link")).select("link.*")
-    roots = checkpoint(connected_components(links))
+    roots = connected_components(links)
 
     # A component's id is the smallest document of all its fingerprints, which need not be at its root.
     grouped = distinct.join(roots, F.col("fingerprint") == F.col("node"))

@@ -7,6 +7,7 @@ def test_stages_drop_what_they_should_and_keep_clean_documents(spark, tmp_path):
     rows = [(i, prose(i, 60 + i), ["en", "de", None][i % 3], "ab"[i % 2], 1) for i in range(1, 61)]
     rows += [(100, prose(5, 65), "en", "a", 1), (101, prose(90, 20) + " " + test_item, "en", "b", 1),
              (102, "12 34", "en", "a", 1), (103, None, None, None, 1)]
+    rows += [rows[6], rows[6], (7, prose(5, 65), "de", "b", 1), (None, prose(9, 69), "en", "a", 1)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, test_item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
