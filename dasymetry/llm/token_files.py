@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from dasymetry.session import ship_package
 
 MAX_BITS, CHECKPOINT, BLOCK_IDS = 16, 256, 1 << 18
-#: Distinct pieces whose ids a worker remembers.
-REMEMBERED = 600_000
+#: Distinct pieces whose ids a worker remembers, and distinct words.
+REMEMBERED = 500_000
+#: Marks that end a word and are split from it; an apostrophe can belong to a contraction.
+CLOSING = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: A space inside a run of white space: cutting a text there could change its ids.
 _SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
 
@@ -58,28 +61,43 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.marks = self.tokenizer.model, _ByteMarks()
-        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.dtype, self.code = ("<u2", "H") if self.tokenizer.get_vocab_size() <= 1 << 16 else ("<u4", "I")
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.closing: dict[str, bytes] = {}
 
+    def _bytes(self, ids: list[int]) -> bytes:
+        return array(self.code, ids).tobytes()
+
     def _plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _piece(self, piece: str, space: str = " ") -> bytes:
         first, line, rest = piece.partition("\n")
         if line and first and rest and not first[-1].isspace() and not rest[0].isspace():
             return self._piece(first, space) + self._closing("\n") + self._piece(rest, "")
-        word = piece.rstrip(",.;:!?|")
+        word = piece.rstrip(CLOSING)
         # Letters up to here are letters in every Unicode version.
-        if not word.isalpha() or max(word) >= "\u0250":
+        if not word.isalpha() or not (word.isascii() or max(word) < "\u0250"):
             return self._plain(space + piece)
-        ids = [token.id for token in self.model.tokenize((space + word).translate(self.marks))]
-        return np.array(ids, self.dtype).tobytes() + self._closing(piece[len(word):])
+        ids = self._word(space + word)
+        return ids if word == piece else ids + self._closing(piece[len(word):])
+
+    def _word(self, word: str) -> bytes:
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self._bytes([token.id for token in self.model.tokenize(word.translate(self.marks))])
+            if len(self.words) < REMEMBERED:
+                self.words[word] = ids
+        return ids
 
     def _closing(self, marks: str) -> bytes:
-        if marks not in self.closing:
-            self.closing[marks] = self._plain(marks)
-        return self.closing[marks]
+        found = self.closing.get(marks)
+        if found is None:
+            found = self._plain(marks)
+            if len(marks) <= 3:
+                self.closing[marks] = found
+        return found
 
     def encode(self, text: str) -> np.ndarray:
         if _SPACE_IN_RUN.search(text):
