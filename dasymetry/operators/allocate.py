@@ -197,10 +197,21 @@ def parcel_estimates(parcels: DataFrame, facts: DataFrame, level: str,
                     (F.col("weight") * F.col("value")).alias("value")))
 
 
-def combine_levels(bg_estimates: DataFrame, tract_estimates: DataFrame) -> DataFrame:
-    """Parcel estimates of both levels, kept only for parcel ids present at both levels."""
-    bg_ids = bg_estimates.select("parcel_id").distinct()
-    tract_ids = tract_estimates.select("parcel_id").distinct()
+def parcels_with_facts(parcels: DataFrame, facts: DataFrame, level: str,
+                       config: MeasureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distinct ids of the parcels that have estimates at a level: those whose zone has a selected fact."""
+    n = LEVEL_LENGTHS[level]
+    zones = broadcast_if_small(filter_facts(facts, level, config).select(F.col("geoid").alias("zone")).distinct())
+    return (filter_valid_geoid(parcels, n).select("parcel_id", F.substring("block_geoid", 1, n).alias("zone"))
+            .join(zones, "zone", "left_semi").select("parcel_id").distinct())
+
+
+def combine_levels(bg_estimates: DataFrame, tract_estimates: DataFrame, bg_ids: DataFrame,
+                   tract_ids: DataFrame) -> DataFrame:
+    """Parcel estimates of both levels, kept only for parcel ids present at both levels.
+
+    The ids of each level come from `parcels_with_facts`, so the estimates are computed once.
+    """
     cols = ["level", "parcel_id", "block_geoid", "year", "measure", "value"]
     bg = bg_estimates.join(tract_ids, "parcel_id", "left_semi").withColumn("level", F.lit("bg")).select(cols)
     tract = tract_estimates.join(bg_ids, "parcel_id", "left_semi").withColumn("level", F.lit("tract")).select(cols)

@@ -254,6 +254,21 @@ def assigned_rows(parcels: DataFrame, layer: DataFrame, cell_size: float = DEFAU
                     F.lit(1).cast("bigint").alias("n_rows")))
 
 
+def located_rows(parcels: DataFrame, layer: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """Every parcel row with `region_name`, the name of its region; NULL without a named region.
+
+    With a broadcastable layer no parcel row is shuffled; otherwise the rows
+    look up the regions of their shapes.
+    """
+    rows = parcels.select("parcel_id", "block_geoid", "units", "geom_wkt")
+    matched = match_regions(spread_over_cores(rows), layer, cell_size)
+    if matched is not None:
+        return matched.withColumn("region_name", F.col("m.region_name")).drop("m")
+    named = drop_unassigned(assigned_shapes(parcels, layer, cell_size)).select(*PARCEL_KEY, "region_name")
+    return (rows.join(named, [rows[c].eqNullSafe(named[c]) for c in PARCEL_KEY], "left")
+            .select(*[rows[c] for c in rows.columns], "region_name"))
+
+
 def assign_region(pairs: DataFrame, carry=("units", "n_rows")) -> DataFrame:
     """Each parcel shape's region: the meeting polygon latest in layer order.
 

@@ -25,8 +25,8 @@ from dasymetry.config import DEFAULT_CONFIG, DENSITY_MEASURE, TOTAL_MEASURE, Mea
 from dasymetry.functions.columns import prefix, safe_div, strict_sum
 from dasymetry.operators import indicators as I
 from dasymetry.operators.allocate import broadcast_if_small, zone_unit_totals
-from dasymetry.operators.spatial import (DEFAULT_CELL_SIZE, assigned_rows, assigned_shapes, drop_unassigned,
-                                         region_layer)
+from dasymetry.operators.spatial import (DEFAULT_CELL_SIZE, assigned_rows, assigned_shapes, located_rows,
+                                         region_layer, with_parcel_geometry)
 from dasymetry.sources.facts import selected_facts
 from dasymetry.session import shared_dir
 from dasymetry.sources.tables import OUTPUT_COLUMNS
@@ -65,6 +65,11 @@ class Estimate:
         """Winner region per distinct parcel shape."""
         return self._once("assigned", lambda: assigned_shapes(self.parcels, self.layer, self.cell_size))
 
+    @property
+    def located(self) -> DataFrame:
+        """Every parcel row with the name of its region."""
+        return self._once("located", lambda: located_rows(self.parcels, self.layer, self.cell_size))
+
     @property
     def eligible(self) -> DataFrame:
         """Assigned units per block and named region, for blocks with facts at both levels."""
@@ -153,18 +158,9 @@ def allocation_coverage(est: Estimate) -> DataFrame:
             .withColumn("coverage", safe_div(F.col("allocated"), F.col("zone_total"))))
 
 
-def unassigned_parcels(parcels: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Per county, parcel rows that reach no named neighbourhood."""
-    from dasymetry.operators.spatial import with_parcel_geometry
-
-    named = (drop_unassigned(assigned).select("parcel_id", "block_geoid", "geom_wkt")
-             .withColumn("_named", F.lit(True)))
-    rows = parcels.select("parcel_id", "block_geoid", "geom_wkt", "units")
-    joined = rows.join(named, on=[rows.parcel_id.eqNullSafe(named.parcel_id),
-                                  rows.block_geoid.eqNullSafe(named.block_geoid),
-                                  rows.geom_wkt == named.geom_wkt], how="left")
-    un = with_parcel_geometry(joined.where(named["_named"].isNull())
-                              .select(rows.block_geoid, rows.geom_wkt, rows.units))
+def unassigned_parcels(located: DataFrame) -> DataFrame:
+    """Per county, the parcel rows of `located_rows` that reach no named neighbourhood."""
+    un = with_parcel_geometry(located.where(F.col("region_name").isNull()).select("block_geoid", "geom_wkt", "units"))
     bad_geom = F.col("g.status") != "ok"
     return (un.groupBy(prefix("block_geoid", 5).alias("county"))
             .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("units").alias("units"),

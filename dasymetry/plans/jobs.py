@@ -143,7 +143,11 @@ def parcel_estimates_tract(spark: SparkSession, base: str) -> DataFrame:
 
 
 def combine_levels(spark: SparkSession, base: str) -> DataFrame:
-    return A.combine_levels(parcel_estimates_block_group(spark, base), parcel_estimates_tract(spark, base))
+    parcels = _t(spark, base, "parcels")
+    return A.combine_levels(
+        parcel_estimates_block_group(spark, base), parcel_estimates_tract(spark, base),
+        A.parcels_with_facts(parcels, _t(spark, base, "bg_facts"), "bg"),
+        A.parcels_with_facts(parcels, _t(spark, base, "tract_facts"), "tract"))
 
 
 def pivot_measures(spark: SparkSession, base: str) -> DataFrame:
@@ -269,11 +273,11 @@ def parcel_region_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unassigned_parcels(spark: SparkSession, base: str) -> DataFrame:
-    return D.unassigned_parcels(_t(spark, base, "parcels"), estimate(spark, base).assigned)
+    return D.unassigned_parcels(estimate(spark, base).located)
 
 
 def approx_region_parcel_counts(spark: SparkSession, base: str) -> DataFrame:
-    return RP.approx_region_parcel_counts(estimate(spark, base).assigned)
+    return RP.approx_region_parcel_counts(estimate(spark, base).located)
 
 
 # ------------------------------------------------------------------ estimate

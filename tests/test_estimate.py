@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from dasymetry.operators import spatial
 from dasymetry.plans import demographics as D
 from dasymetry.plans import jobs
 from dasymetry.sources.tables import SCHEMAS
@@ -221,3 +222,14 @@ def test_ratios_follow_from_the_sums(spark, sf):
 def test_filled_tables_give_numbers(spark):
     rows = jobs.region_demographics_frame(spark, data_dir("filled")).collect()
     assert rows and sum(r.value is not None for r in rows) > 0.9 * len(rows)
+
+
+def test_located_rows_agree_with_and_without_a_broadcast_layer(spark, monkeypatch):
+    base = data_dir("sf0.001")
+    found = [sorted(map(str, jobs.unassigned_parcels(spark, base).collect()))]
+    counts = [sorted(map(tuple, jobs.approx_region_parcel_counts(spark, base).collect()))]
+    monkeypatch.setattr(spatial, "MAX_BROADCAST_VERTICES", 0)
+    found.append(sorted(map(str, jobs.unassigned_parcels(spark, base).collect())))
+    counts.append(sorted(map(tuple, jobs.approx_region_parcel_counts(spark, base).collect())))
+    assert found[0] == found[1] != []
+    assert counts[0] == counts[1] != []
