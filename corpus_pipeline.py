@@ -17,8 +17,14 @@ from dasymetry.sources.tables import table_path
 
 
 def with_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without text or without a letter."""
-    found = language.identified(language.train(docs), F.col("text"), docs)
+    """Drop documents whose language cannot be told: those without text or without a letter.
+
+    Without any labelled document no language is known, and all texts with letters stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = language.identified(model, F.col("text"), docs)
     return docs.where(found["lang_pred"] != language.UNDETERMINED)
 
 

@@ -1,5 +1,5 @@
 import corpus_pipeline
-from tests.llm.helpers import SCHEMA, prose
+from tests.llm.helpers import SCHEMA, docs, prose
 
 
 def test_stages_drop_what_they_should_and_keep_clean_documents(spark, tmp_path):
@@ -17,3 +17,9 @@ def test_stages_drop_what_they_should_and_keep_clean_documents(spark, tmp_path):
     assert sorted(r["doc_id"] for r in docs.collect()) == list(range(1, 61))
     final = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in final} <= set(range(1, 61)) and {r["shard"] for r in final} == set(range(24))
+
+
+def test_documents_without_any_language_label_are_kept(spark, tmp_path):
+    rows = docs(spark, [prose(1, 30), "été", "12 34", "", None], lang=None)
+    kept = corpus_pipeline.with_language(spark, rows, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
