@@ -59,16 +59,20 @@ def _cuts(text: Column, part: Part) -> Column:
 def _in_scope(spans: DataFrame) -> DataFrame:
     """Weak spans with a complementary part near them: a secret near an id or an endpoint, or the reverse.
 
-    Spans meet in stretches of SCOPE characters and the stretches beside them,
-    so a long text never pairs all its parts.
+    Spans meet in stretches of SCOPE characters, so a long text never pairs all
+    its parts: a weak span in those that it covers, a part in those within
+    SCOPE of it. Each weak span is returned once.
     """
-    cell = F.floor(F.col("start") / SCOPE)
-    near = spans.select(F.col("row").alias("at"), F.explode(F.array(cell - 1, cell, cell + 1)).alias("stretch"),
+    def stretches(start: Column, end: Column) -> Column:
+        return F.explode(F.sequence(F.floor(start / SCOPE), F.floor(end / SCOPE)))
+
+    near = spans.select(F.col("row").alias("at"), stretches(F.col("start") - SCOPE, F.col("end") + SCOPE).alias("stretch"),
                         F.col("start").alias("from"), F.col("end").alias("to"), (F.col("role") == "secret").alias("secret"))
-    weak = spans.where("weak").withColumn("cell", cell)
+    weak = spans.where("weak").withColumn("cell", stretches(F.col("start"), F.col("end")))
     return weak.join(near, (weak["row"] == near["at"]) & (weak["cell"] == near["stretch"])
                      & ((weak["role"] == "secret") != near["secret"])
-                     & (near["from"] - weak["end"] <= SCOPE) & (weak["start"] - near["to"] <= SCOPE), "left_semi").drop("cell")
+                     & (near["from"] - weak["end"] <= SCOPE) & (weak["start"] - near["to"] <= SCOPE), "left_semi").drop(
+        "cell").distinct()
 
 
 def find_credentials(docs: DataFrame) -> DataFrame:
