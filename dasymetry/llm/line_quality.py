@@ -1,9 +1,10 @@
 """Text quality: repetition within a document, and lines that a host repeats on its pages.
 
 Menus, footers and notices recur on many pages of one host. A line that
-stands in a large share of a host's documents is removed, and a document that
-is little else is rejected. Exact copies of a document count once, so a text
-that was merely copied does not turn into boilerplate.
+stands in more than a few of a host's documents is removed, however many
+documents the host has, and a document that is little else is rejected. Exact
+copies of a document count once, so a text that was merely copied does not
+turn into boilerplate.
 """
 
 from __future__ import annotations
@@ -11,44 +12,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dasymetry.llm.text import let, text_words, window_hashes
+from dasymetry.llm.text import let, stored, text_words, window_hashes
 
-#: A line is common in this share of a host's documents, and in at least so many.
-SHARE, LEAST = 0.1, 20
+#: Distinct texts of a host that may share a line; in more of them the line is common.
+MOST = 6
 #: A document must keep so many words and this share of them.
 KEPT_WORDS, KEPT_SHARE = 10, 0.5
 
 
-def line_hash(line: Column) -> Column:
-    """Equal for lines that differ only in case, digits and white space."""
-    return F.xxhash64(F.regexp_replace(F.regexp_replace(F.lower(line), r"\d+", "0"), r"\s+", ""))
+def line_hash(line: Column, host: str) -> Column:
+    """Equal for lines of one host that differ only in case, digits and white space."""
+    return F.xxhash64(F.col(host), F.regexp_replace(F.regexp_replace(F.lower(line), r"\d+", "0"), r"\s+", ""))
 
 
 def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
-    """(host, lines): hashes of the lines that stand in more than SHARE of the host's distinct texts.
+    """(page, common): hashes of a text's lines that stand in more than MOST distinct texts of its host.
 
-    No host has more than (lines of a document / SHARE) of them. NULL is a
-    host of its own. Lines without a letter or digit are never common.
+    `page` is the hash of host and text; pages without common lines are left
+    out. NULL is a host of its own. Lines without a letter or digit are never
+    common.
     """
     lines = F.array_distinct(F.transform(F.filter(
-        F.split("text", "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]")), line_hash))
-    texts = docs.where("text is not null").select(
-        F.col(host).alias("host"), F.xxhash64("text").alias("of"), lines.alias("lines"))
-    sizes = texts.groupBy("host").agg(F.countDistinct("of").alias("texts"))
-    counts = texts.select("host", "of", F.explode("lines").alias("line")).groupBy("host", "line").agg(
-        F.countDistinct("of").alias("n")).where(F.col("n") >= LEAST)
-    here = counts["host"].eqNullSafe(sizes["host"])
-    return counts.join(F.broadcast(sizes), here).where(F.col("n") > SHARE * F.col("texts")).groupBy(
-        counts["host"]).agg(F.collect_list("line").alias("lines"))
+        F.split("text", "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]")), lambda line: line_hash(line, host)))
+    pages = stored(docs.where("text is not null").select(F.xxhash64(host, "text").alias("page"), lines.alias("lines")), "page-lines")
+    each = pages.select("page", F.explode("lines").alias("line"))
+    common = stored(each.groupBy("line").agg(F.countDistinct("page").alias("n")).where(F.col("n") > MOST).select("line"),
+                    "common-lines")
+    return each.join(common, "line", "left_semi").groupBy("page").agg(F.collect_set("line").alias("common"))
 
 
 def without_common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """`docs` with `clean_text`, the text without its host's common lines. NULL texts stay NULL."""
-    common = common_lines(docs, host).select(F.col("host").alias("_host"), F.col("lines").alias("_common"))
-    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_common", line_hash(line)))
+    # Stored, its size is known: Spark sends a small table to all tasks and leaves the texts where they are.
+    common = stored(common_lines(docs, host), "common-lines-of-pages").select(
+        F.col("page").alias("_page"), F.col("common").alias("_common"))
+    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_common", line_hash(line, host)))
     clean = F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    return docs.join(F.broadcast(common), docs[host].eqNullSafe(F.col("_host")), "left").withColumn(
-        "clean_text", clean).drop("_host", "_common")
+    return docs.join(common, F.xxhash64(docs[host], docs["text"]) == F.col("_page"), "left").withColumn(
+        "clean_text", clean).drop("_page", "_common")
 
 
 def repeated_words(windows: Column, size: int) -> Column:
