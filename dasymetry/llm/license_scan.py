@@ -1,11 +1,10 @@
 """License notices in documents.
 
-Documents are cut into overlapping windows of words. A window and a notice
-meet when they share one of BANDS MinHash values; then the share of the
-notice's five-word shingles that the window holds is counted exactly. Shingles
-of no notice are left out before hashing, so a window around a notice
-resembles it closely: at a resemblance of 0.3, 24 bands of one value retrieve
-it with a probability of 0.9998.
+Texts are compared by their five-word shingles. For each notice, the share of
+its shingles that a document holds within one window is counted exactly, so
+nothing that stands beside a notice can hide it. Windows fit the length of the
+notice and overlap by half: a stretch a quarter longer than the notice always
+lies whole in one of them.
 """
 
 from __future__ import annotations
@@ -13,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dasymetry.llm.text import stored, window_hashes
+from dasymetry.llm.text import window_hashes
 
-SHINGLE, CONTAINED, BANDS = 5, 0.8, 24
-#: Words of a window, and from one window to the next.
-WINDOW, STEP = 96, 48
+SHINGLE, CONTAINED = 5, 0.8
+#: Words from one window to the next, at least; windows are twice as long.
+STEP = 48
 
 #: License names and the notices that announce them.
 NOTICES = (
@@ -43,12 +42,6 @@ def _shingles(df: DataFrame) -> DataFrame:
         "shingles", window_hashes(F.col("hashes"), SHINGLE)).drop("hashes", "text")
 
 
-def _bands(df: DataFrame, *key: str) -> DataFrame:
-    """(key, band, value) from rows of one shingle each: the least hash of a group under each of BANDS functions."""
-    least = df.groupBy(*key).agg(*(F.min(F.xxhash64("shingle", F.lit(band))).alias(f"b{band}") for band in range(BANDS)))
-    return least.select(*key, F.posexplode(F.array(*(f"b{band}" for band in range(BANDS)))).alias("band", "value"))
-
-
 def find_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """(doc_id, license, contained, first_word): licenses whose notice a document holds.
 
@@ -59,21 +52,14 @@ def find_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES
     """
     spark: SparkSession = docs.sparkSession
     known = _shingles(spark.createDataFrame([(k, *notice) for k, notice in enumerate(notices)], "notice int, license string, text string"))
-    parts = known.select("notice", "license", F.explode(F.array_distinct("shingles")).alias("shingle"))
-    own = sorted({r["shingle"] for r in parts.select("shingle").collect()})
-
-    hits = _shingles(docs.select("doc_id", F.col("text").cast("string"))).where(
-        F.arrays_overlap("shingles", F.array(*map(F.lit, own)))).select(
-        "doc_id", F.posexplode("shingles").alias("at", "shingle")).where(F.col("shingle").isin(own))
-    last = F.floor(F.col("at") / STEP)
-    first = F.greatest(F.floor((F.col("at") - WINDOW) / STEP) + 1, F.lit(0))
-    windows = stored(hits.withColumn("window", F.explode(F.sequence(first, last))), "license-windows")
-
-    met = _bands(windows, "doc_id", "window").join(F.broadcast(_bands(parts, "notice")), ["band", "value"]).select(
-        "doc_id", "window", "notice").distinct()
-    sizes = parts.groupBy("notice", "license").agg(F.count("*").alias("size"))
-    found = windows.join(F.broadcast(parts), "shingle").join(met, ["doc_id", "window", "notice"]).groupBy(
-        "doc_id", "window", "notice").agg(F.countDistinct("shingle").alias("n"), F.min("at").alias("first_word"))
-    return found.join(F.broadcast(sizes), "notice").withColumn("contained", F.col("n") / F.col("size")).where(
-        F.col("contained") >= CONTAINED).groupBy("doc_id", "license").agg(
-        F.max("contained").alias("contained"), F.min("first_word").cast("long").alias("first_word"))
+    own = F.array_distinct("shingles")
+    parts = known.select("notice", "license", F.greatest(F.ceil(F.size("shingles") * 1.25), F.lit(STEP)).alias("step"),
+                         F.size(own).alias("size"), F.explode(own).alias("shingle"))
+    hits = _shingles(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("string"))).select(
+        "row", "doc_id", F.posexplode("shingles").alias("at", "shingle")).join(F.broadcast(parts), "shingle")
+    last = F.floor(F.col("at") / F.col("step"))
+    windows = hits.withColumn("window", F.explode(F.sequence(F.greatest(last - 1, F.lit(0)), last)))
+    found = windows.groupBy("row", "doc_id", "notice", "license", "size", "window").agg(
+        F.countDistinct("shingle").alias("n"), F.min("at").alias("first_word"))
+    return found.withColumn("contained", F.col("n") / F.col("size")).where(F.col("contained") >= CONTAINED).groupBy(
+        "doc_id", "license").agg(F.max("contained").alias("contained"), F.min("first_word").cast("long").alias("first_word"))
