@@ -1,4 +1,4 @@
-"""License notices in documents.
+"""License notices and full license texts in documents.
 
 Texts are compared by their five-word shingles. For each notice, the share of
 its shingles that a document holds within one window is counted exactly, so
@@ -9,6 +9,8 @@ lies whole in one of them.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +28,36 @@ NOTICES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation"),
+    ("GPL", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("CC0-1.0", "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal"),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Licensed under the Mozilla Public License 2.0"),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0"),
+    ("ISC", "Released under the ISC License"),
+    ("ISC", "Licensed under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("MIT", "Licensed under the MIT License"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("LGPL", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("AGPL", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
 )
 
 
+def full_texts() -> tuple[tuple[str, str], ...]:
+    """(license, text) of the full license texts that come with this package; each file is named after its license."""
+    return tuple((path.stem, path.read_text(encoding="utf-8")) for path in sorted((Path(__file__).parent / "licenses").glob("*.txt")))
+
+
 def _shingles(df: DataFrame) -> DataFrame:
     """`df` with `shingles`, the hashes of its text's five-word shingles in order; case and punctuation don't count."""
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), "")
@@ -42,15 +65,17 @@ def _shingles(df: DataFrame) -> DataFrame:
         "shingles", window_hashes(F.col("hashes"), SHINGLE)).drop("hashes", "text")
 
 
-def find_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
-    """(doc_id, license, contained, first_word): licenses whose notice a document holds.
+def find_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """(doc_id, license, contained, first_word): licenses whose notice or full text a document holds.
 
+    By default it looks for NOTICES and all full texts.
     `contained` is the largest share of a notice's shingles found in one
     window, at least CONTAINED, and `first_word` the place of the first one.
     Notices have five words or more. NULL, empty and short texts hold none.
     Rows that share a doc_id are reported as one document.
     """
     spark: SparkSession = docs.sparkSession
+    notices = (*NOTICES, *full_texts()) if notices is None else notices
     known = _shingles(spark.createDataFrame([(k, *notice) for k, notice in enumerate(notices)], "notice int, license string, text string"))
     own = F.array_distinct("shingles")
     parts = known.select("notice", "license", F.greatest(F.ceil(F.size("shingles") * 1.25), F.lit(STEP)).alias("step"),
