@@ -14,6 +14,7 @@ from dasymetry.llm import (
     language,
     license_scan,
     line_quality,
+    merkle,
     mixing,
     ring,
     simhash,
@@ -125,3 +126,19 @@ def text_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     return line_quality.with_quality(documents(spark, base, "doc_id", "text", "source")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def tamper_evident_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still leads to the root.
+
+    As a trial of the proofs, about one document in seven has its recorded
+    number of characters changed by one; their proofs must fail.
+    """
+    docs = documents(spark, base, "doc_id", "source", "lang", "n_chars", "text")
+    changed = F.when(_held_out(7, 0), F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaf = merkle.fields_hash("doc_id", "source", "lang", "n_chars", "text")
+    trial = merkle.fields_hash("doc_id", "source", "lang", changed, "text")
+    return merkle.manifest(docs, leaf, presented=trial).withColumn(
+        "folded_root", merkle.folded("presented", "path")).select(
+        "doc_id", "leaf", "subroot", "root", merkle.siblings_hash("path").alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
