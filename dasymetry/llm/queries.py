@@ -11,6 +11,7 @@ from dasymetry.llm import (
     class_lm,
     credentials,
     decontaminate,
+    hard_negatives,
     language,
     license_scan,
     line_quality,
@@ -18,6 +19,7 @@ from dasymetry.llm import (
     mixing,
     ring,
     simhash,
+    substring_dedup,
     token_files,
 )
 from dasymetry.llm.text import documents, stored
@@ -142,3 +144,25 @@ def tamper_evident_manifest(spark: SparkSession, base: str) -> DataFrame:
         "folded_root", merkle.folded("presented", "path")).select(
         "doc_id", "leaf", "subroot", "root", merkle.siblings_hash("path").alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def embedding_hard_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding.
+
+    Components are counted in 256ths, so that scores are exact. Some labels are
+    noisy on purpose: every seventh row counts as the label after its own.
+    Rows with a component that is not a finite number take no part.
+    """
+    rows = spark.read.parquet(table_path(base, "embeddings"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = rows.where(finite).select(
+        F.col("vec_id").alias("id"), label.alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return hard_negatives.mine(vectors, F.col("id") % 100 == 0)
+
+
+def without_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Words left of every document without passages of 13 or more words that an earlier document holds."""
+    return substring_dedup.without_repeats(documents(spark, base, "doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
