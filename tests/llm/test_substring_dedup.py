@@ -27,6 +27,7 @@ def brute_force(rows, size=13):
 def test_matches_brute_force(spark, monkeypatch, small):
     if small:  # many chunks and shards
         monkeypatch.setattr(substring_dedup, "CHUNK_WORDS", 300)
+        monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 4000)
         monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 500)
     rng = random.Random(small)
     passages = [prose(s, n) for s, n in enumerate((12, 13, 14, 40, 60, 200))]
@@ -40,17 +41,16 @@ def test_matches_brute_force(spark, monkeypatch, small):
 
 
 def test_long_texts_are_cut_in_pieces(monkeypatch):
+    texts = [(7, prose(1, 400).encode())]
+    whole = [s for s, _ in substring_dedup.Cutter(0, texts).chunks()]
     pieces = substring_dedup.word_lists
-    text = prose(1, 400).encode()
-    cutter, whole = substring_dedup.Cutter(1), substring_dedup.Cutter(1)
-    whole.add(7, 0, 0, text.split())
-    before, place = [], 0
-    for part in pieces(text, 50):
-        cutter.add(7, 0, place - len(before), before + part)
-        place, before = place + len(part), (before + part)[-12:]
-    found = [{(p, n) for s, n in zip(x.places, x.lengths) for p, n in [(s + k, 13) for k in range(n - 12)]}
-             for x in (cutter.stretches()[0], whole.stretches()[0])]
-    assert found[0] == found[1] == {(k, 13) for k in range(388)}
+    monkeypatch.setattr(substring_dedup, "word_lists", lambda text: pieces(text, 50))
+    monkeypatch.setattr(substring_dedup, "CHUNK_WORDS", 100)
+    cut = [s for s, _ in substring_dedup.Cutter(0, texts).chunks()]
+    assert len(cut) > len(whole) == 1
+    for found in cut, whole:
+        windows = [p + k for s in found for p, n in zip(s.places, s.lengths) for k in range(n - 12)]
+        assert sorted(windows) == list(range(388))
 
 
 def test_index_finds_every_repeated_window():
