@@ -18,6 +18,8 @@ from dasymetry.llm.text import let, stored, text_words, window_hashes
 MOST = 6
 #: A document must keep so many words and this share of them.
 KEPT_WORDS, KEPT_SHARE = 10, 0.5
+#: Lines with more than this fraction of all lines are sent to every task; there are fewer than so many.
+FREQUENT = 10_000
 
 
 def line_hash(line: Column, host: str) -> Column:
@@ -36,9 +38,20 @@ def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
         F.split("text", "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]")), lambda line: line_hash(line, host)))
     pages = stored(docs.where("text is not null").select(F.xxhash64(host, "text").alias("page"), lines.alias("lines")), "page-lines")
     each = pages.select("page", F.explode("lines").alias("line"))
-    common = stored(each.groupBy("line").agg(F.countDistinct("page").alias("n")).where(F.col("n") > MOST).select("line"),
-                    "common-lines")
-    return each.join(common, "line", "left_semi").groupBy("page").agg(F.collect_set("line").alias("common"))
+    return _common(each).groupBy("page").agg(F.collect_set("line").alias("common"))
+
+
+def _common(each: DataFrame) -> DataFrame:
+    """The rows of a table of lines (page, line, ...) whose line stands on more than MOST distinct pages.
+
+    The most frequent lines are sent to every task, so that their rows stay
+    where they are; all others meet by their hash.
+    """
+    common = stored(each.groupBy("line").agg(F.countDistinct("page").alias("pages"), F.count("*").alias("n")).where(
+        F.col("pages") > MOST), "common-lines")
+    frequent = F.broadcast(common.where(F.col("n") > each.count() // FREQUENT).select("line"))
+    return each.join(frequent, "line", "left_semi").unionByName(
+        each.join(frequent, "line", "left_anti").join(common.select("line"), "line", "left_semi"))
 
 
 def without_common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -68,27 +81,38 @@ def repeated_words(windows: Column, size: int) -> Column:
 
 
 def with_quality(docs: DataFrame, host: str = "source") -> DataFrame:
-    """`docs` with measures of every text and the verdict `kept`.
+    """The columns of `docs` but `text`, with measures of every text and the verdict `kept`.
 
     Measures: n_words, word_chars (characters in words), n_symbols,
     n_dup_lines (lines with a word that equal an earlier line),
-    n_repeat_words (words in 5-word windows that occur twice or more),
-    base_failed (under 10 words, or over 20 % of them repeated) and
-    clean_text. `kept` is false if base_failed, or if the common lines of the
-    host leave too little. NULL and empty texts have no words and fail.
+    n_repeat_words (words in 5-word windows that occur twice or more) and
+    base_failed (under 10 words, or over 20 % of them repeated). `kept` is
+    false if base_failed, or if the text without the common lines of its host
+    (see `without_common_lines`) is too short. NULL and empty texts have no
+    words and fail. Columns named like the results are replaced.
+
+    Each text is read once, by the task that holds it; only the hashes of its
+    lines leave the task. All words of a text are in memory together.
     """
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    cut = without_common_lines(docs, host).withColumns({"_words": text_words(F.col("text")), "_lines": lines})
-    hashes = F.transform("_words", lambda w: F.xxhash64(w))
-    measured = cut.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_symbols": F.coalesce(F.regexp_count("text", F.lit("[#*$%&|<>]")), F.lit(0)).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": let(window_hashes(hashes, 5), lambda w: repeated_words(w, 5)).cast("long"),
-        "_left": F.when(F.col("clean_text") == F.col("text"), F.size("_words")).otherwise(
-            F.size(text_words(F.col("clean_text"))))})
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    split = F.split(F.coalesce("text", F.lit("")), "\n")
+    lines = F.filter(split, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    marks = F.transform(F.filter("lines", lambda line: line.rlike(r"[\p{L}\p{N}]")), lambda line: F.struct(
+        line_hash(line, "host").alias("line"), F.size(text_words(line)).alias("size")))
+    measured = stored(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.struct(*(c for c in docs.columns if c != "text" and c not in names)).alias("doc"),
+        F.col(host).alias("host"), F.col("text").cast("string").alias("text"), text_words(F.col("text")).alias("words"),
+        lines.alias("lines")).select(
+        "row", "doc", F.xxhash64("host", "text").alias("page"), marks.alias("marks"),
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.coalesce(F.regexp_count("text", F.lit("[#*$%&|<>]")), F.lit(0)).cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        let(window_hashes(hashes, 5), lambda w: repeated_words(w, 5)).cast("long").alias("n_repeat_words")), "text-quality")
+    each = measured.select("row", "page", F.explode("marks").alias("mark")).select("row", "page", "mark.*")
+    removed = _common(each).groupBy("row").agg(F.sum("size").alias("removed"))
+    left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    enough = (F.col("_left") >= KEPT_WORDS) & (F.col("_left") >= KEPT_SHARE * F.col("n_words"))
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & enough}).drop(
-        "_words", "_lines", "_left")
+    return measured.join(removed, "row", "left").select("doc.*", *names[:5], failed.alias("base_failed"), (
+        ~failed & (left >= KEPT_WORDS) & (left >= KEPT_SHARE * F.col("n_words"))).alias("kept"))
