@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once, however often `body` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def strict_sum(col: Column | str) -> Column:
     """Sum that is NULL as soon as one input is NULL.
 

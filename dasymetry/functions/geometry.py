@@ -2,10 +2,8 @@
 
 A geometry is `coords: array<array<array<array<double>>>>` (parts -> rings ->
 vertices -> [x, y]); rings are closed and each part's shell comes first.
-These column expressions serve the boundary layer (parsing, projection,
-counts, boxes and spherical area), which is small; the per-parcel work
-(WKT parsing and the exact intersection test) runs in Arrow-batched UDFs,
-see `udfs.py`.
+Reading, projecting and measuring shapes and testing whether they meet are all
+column expressions, so a spatial join runs inside Spark's own tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +13,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dasymetry.functions.columns import once
+
 COORDS_TYPE = "array<array<array<array<double>>>>"
 
 # Spherical Web Mercator radius (metres), as used by EPSG:3857.
@@ -118,3 +118,49 @@ def sphere_area(coords: Column, radius: float = AREA_RADIUS) -> Column:
                             lambda acc, r: acc + F.abs(_ring_sphere_excess(r)))
         return shell - holes
     return F.aggregate(coords, F.lit(0.0), lambda acc, p: acc + part_area(p)) * F.lit(radius * radius)
+
+
+# -------------------------------------------------------------- intersection
+
+def edges(part: Column) -> Column:
+    """Edges (ax, ay, bx, by) of all rings of a part; a ring of one vertex is one edge of no length."""
+    def ring_edges(ring: Column) -> Column:
+        ends = F.slice(ring, F.least(F.size(ring), F.lit(2)), F.size(ring))
+        return F.transform(ends, lambda b, k: F.struct(
+            ring[k][0].alias("ax"), ring[k][1].alias("ay"), b[0].alias("bx"), b[1].alias("by")))
+
+    return F.flatten(F.transform(part, ring_edges))
+
+
+def crosses_ray(edge: Column, x: Column, y: Column) -> Column:
+    """The edge crosses the ray from (x, y) to the right. A point is inside a part if an odd number of edges do."""
+    here, there = (x - edge["ax"]) * (edge["by"] - edge["ay"]), (edge["bx"] - edge["ax"]) * (y - edge["ay"])
+    return ((edge["ay"] > y) != (edge["by"] > y)) & F.when(edge["by"] > edge["ay"], here < there).otherwise(here > there)
+
+
+def is_inside(part_edges: Column, x: Column, y: Column) -> Column:
+    """Even-odd rule: holes are outside."""
+    return F.size(F.filter(part_edges, lambda e: crosses_ray(e, x, y))) % 2 == 1
+
+
+def edges_meet(e: Column, f: Column) -> Column:
+    """Closed edges share a point: they cross, touch or lie on each other."""
+    def side(edge: Column, x: Column, y: Column) -> Column:
+        return (edge["bx"] - edge["ax"]) * (y - edge["ay"]) - (edge["by"] - edge["ay"]) * (x - edge["ax"])
+
+    def within(low: Column, value: Column, high: Column) -> Column:
+        return (value >= F.least(low, high)) & (value <= F.greatest(low, high))
+
+    def touches(edge: Column, turn: Column, x: Column, y: Column) -> Column:
+        return (turn == 0) & within(edge["ax"], x, edge["bx"]) & within(edge["ay"], y, edge["by"])
+
+    def by_turns(t: Column) -> Column:
+        return ((F.signum(t["a"]) * F.signum(t["b"]) < 0) & (F.signum(t["c"]) * F.signum(t["d"]) < 0)) \
+            | touches(e, t["a"], f["ax"], f["ay"]) | touches(e, t["b"], f["bx"], f["by"]) \
+            | touches(f, t["c"], e["ax"], e["ay"]) | touches(f, t["d"], e["bx"], e["by"])
+
+    turns = F.struct(side(e, f["ax"], f["ay"]).alias("a"), side(e, f["bx"], f["by"]).alias("b"),
+                     side(f, e["ax"], e["ay"]).alias("c"), side(f, e["bx"], e["by"]).alias("d"))
+    near = (F.least(e["ax"], e["bx"]) <= F.greatest(f["ax"], f["bx"])) & (F.greatest(e["ax"], e["bx"]) >= F.least(f["ax"], f["bx"])) \
+        & (F.least(e["ay"], e["by"]) <= F.greatest(f["ay"], f["by"])) & (F.greatest(e["ay"], e["by"]) >= F.least(f["ay"], f["by"]))
+    return near & once(turns, by_turns)

@@ -7,8 +7,6 @@ candidate pairs, are parsed once per worker and kept in a bounded cache.
 
 from __future__ import annotations
 
-import uuid
-
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
@@ -82,34 +80,42 @@ def parcel_geometry(wkt: Column) -> Column:
     return _udf("parcel_geometry", _parcel_geometry, PARCEL_GEOMETRY_TYPE, nondeterministic=True)(wkt)
 
 
-_OUTLINE = pa.struct([("kind", pa.string()), ("coords", pa.list_(pa.list_(pa.list_(pa.list_(pa.float64())))))])
+def _outlines(texts: pa.Array) -> pa.Array:
+    """Kind and coordinates of WKT texts; nested lists are put together from flat ones, which is much faster."""
+    kinds, numbers, vertices, rings, parts, shapes = [], [], 0, [0], [0], [0]
+    for text in texts.to_pylist():
+        _, kind, shape = S.parse_wkt(text)
+        kinds.append(kind)
+        for part in shape or ():
+            for ring in part:
+                for vertex in ring:
+                    numbers += vertex
+                vertices += len(ring)
+                rings.append(vertices)
+            parts.append(len(rings) - 1)
+        shapes.append(len(parts) - 1)
+    coords = pa.array(numbers, pa.float64())
+    for ends in (range(0, 2 * vertices + 1, 2), rings, parts):
+        coords = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), coords)
+    missing = pa.array([kind is None for kind in kinds], pa.bool_())
+    coords = pa.ListArray.from_arrays(pa.array(shapes, pa.int32()), coords, mask=missing)
+    return pa.StructArray.from_arrays([pa.array(kinds, pa.string()), coords], ["kind", "coords"])
 
 
 def parcel_outline(wkt: Column) -> Column:
-    """struct<kind, coords> of parcel WKT: parts, rings and [x, y] vertices as written; NULLs if unusable."""
+    """struct<kind, coords> of parcel WKT: parts, rings and [x, y] vertices as written; NULLs if unusable.
+
+    Put it in a column of its own and use that: every mention of the call reads the text again.
+    """
     from pyspark.sql import SparkSession
 
     from dasymetry.session import ship_package
 
     ship_package(SparkSession.getActiveSession())
 
-    @F.arrow_udf("struct<kind:string, coords:array<array<array<array<double>>>>>")
-    def outline(texts: pa.Array) -> pa.Array:
-        return pa.array([dict(zip(("kind", "coords"), S.parse_wkt(text)[1:])) for text in texts.to_pylist()], _OUTLINE)
-
-    return outline(wkt)
-
-
-def _meets(region_json, wkt):
-    region = _shape_from_json(region_json)
-    status, _, parts = S.parse_wkt(wkt)
-    if region is None or status != "ok":
-        return False
-    return S.shapes_meet(region, S.Shape(parts))
-
-
-def _region_meets_parcel(region_json: pd.Series, wkt: pd.Series) -> pd.Series:
-    return pd.Series([_meets(r, w) for r, w in zip(region_json.tolist(), wkt.tolist())], dtype=bool)
+    outline = F.arrow_udf(_outlines, "struct<kind:string, coords:array<array<array<array<double>>>>>")
+    # Marked so that the optimizer does not copy the call into filters; the result depends on the text alone.
+    return outline.asNondeterministic()(wkt)
 
 
 def _pair_relation(a_json, b_json):
@@ -123,56 +129,6 @@ def _region_pair_relation(a_json: pd.Series, b_json: pd.Series) -> pd.Series:
     return pd.Series([_pair_relation(a, b) for a, b in zip(a_json.tolist(), b_json.tolist())], dtype=object)
 
 
-def region_meets_parcel(region_json: Column, wkt: Column) -> Column:
-    """Exact test: the lon/lat region (coords JSON) and the parcel (WKT) share a point."""
-    return _udf("region_meets_parcel", _region_meets_parcel, "boolean")(region_json, wkt)
-
-
 def region_pair_relation(a_json: Column, b_json: Column) -> Column:
     """'overlap', 'touch' or NULL (the shapes do not meet) for two coords JSON texts."""
     return _udf("region_pair_relation", _region_pair_relation, "string")(a_json, b_json)
-
-
-MATCHES_TYPE = ("struct<hits:array<struct<region_ord:bigint, region_name:string>>, region_ord:bigint, "
-                "region_name:string, n_matches:int>")
-_INDEXES: dict = {}
-
-
-def _index_for(token, bc):
-    idx = _INDEXES.get(token)
-    if idx is None:
-        if len(_INDEXES) > 8:
-            _INDEXES.clear()
-        idx = _INDEXES[token] = S.RegionIndex(bc.value)
-    return idx
-
-
-def region_matcher(spark, regions: list):
-    """A column function: the regions (broadcast, size-checked by the caller) meeting each parcel WKT.
-
-    Returns struct(hits, region_ord, region_name, n_matches): every meeting
-    (region_ord, region_name), the last one in layer order, and the count.
-    Parcels with unusable geometry or no match get an empty list.
-    """
-    from dasymetry.session import ship_package
-
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(regions)
-    # Names this layer in each Python worker's index cache, which outlives single tasks.
-    token = uuid.uuid4().hex
-
-    def match(wkt: pd.Series) -> pd.DataFrame:
-        index = _index_for(token, bc)
-        rows = []
-        for w in wkt.tolist():
-            status, _, parts = S.parse_wkt(w)
-            hits = index.matches(S.Shape(parts)) if status == "ok" else []
-            if hits:
-                rows.append(([{"region_ord": o, "region_name": n} for o, n in hits], hits[-1][0], hits[-1][1],
-                             len(hits)))
-            else:
-                rows.append(([], None, None, 0))
-        return pd.DataFrame(rows, columns=["hits", "region_ord", "region_name", "n_matches"]).astype(
-            {"region_ord": "Int64", "n_matches": "Int32"})
-
-    return F.pandas_udf(match, MATCHES_TYPE).asNondeterministic()

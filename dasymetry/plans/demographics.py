@@ -25,7 +25,7 @@ from dasymetry.config import DEFAULT_CONFIG, DENSITY_MEASURE, TOTAL_MEASURE, Mea
 from dasymetry.functions.columns import prefix, safe_div, strict_sum
 from dasymetry.operators import indicators as I
 from dasymetry.operators.allocate import broadcast_if_small, zone_unit_totals
-from dasymetry.operators.spatial import (DEFAULT_CELL_SIZE, assigned_rows, assigned_shapes, located_rows,
+from dasymetry.operators.spatial import (assign_region, assigned_rows, located_rows,
                                          region_layer, with_parcel_geometry)
 from dasymetry.sources.facts import selected_facts
 from dasymetry.session import shared_dir
@@ -42,7 +42,7 @@ class Estimate:
     """
 
     def __init__(self, parcels: DataFrame, bg_facts: DataFrame, tract_facts: DataFrame, regions: DataFrame,
-                 config: MeasureConfig = DEFAULT_CONFIG, cell_size: float = DEFAULT_CELL_SIZE,
+                 config: MeasureConfig = DEFAULT_CONFIG, cell_size: float | None = None,
                  region_source: str = "mercator"):
         self.parcels, self.regions, self.config, self.cell_size = parcels, regions, config, cell_size
         self.facts = selected_facts(bg_facts, tract_facts, config)
@@ -63,7 +63,7 @@ class Estimate:
     @property
     def assigned(self) -> DataFrame:
         """Winner region per distinct parcel shape."""
-        return self._once("assigned", lambda: assigned_shapes(self.parcels, self.layer, self.cell_size))
+        return self._once("assigned", lambda: assign_region(self.parcels, self.layer, self.cell_size))
 
     @property
     def located(self) -> DataFrame:
@@ -91,7 +91,7 @@ class Estimate:
 
 
 def build_estimate(parcels: DataFrame, bg_facts: DataFrame, tract_facts: DataFrame, regions: DataFrame,
-                   config: MeasureConfig = DEFAULT_CONFIG, cell_size: float = DEFAULT_CELL_SIZE,
+                   config: MeasureConfig = DEFAULT_CONFIG, cell_size: float | None = None,
                    region_source: str = "mercator") -> Estimate:
     """All intermediate tables of one run; `region_source` is 'mercator' (EPSG:3857 metres) or 'lonlat'."""
     return Estimate(parcels, bg_facts, tract_facts, regions, config, cell_size, region_source)

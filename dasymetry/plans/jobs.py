@@ -191,9 +191,9 @@ def scan_spatial_table(spark: SparkSession, base: str, out: str | None = None) -
     """
     parcels = _t(spark, base, "parcels")
     here = F.col("srid").eqNullSafe(F.lit(SP.PARCEL_SRID))
-    outline = parcel_outline(F.col("geom_wkt"))
-    table = spread_over_cores(parcels.where(here).select("parcel_id", "block_geoid", "units", "srid", "geom_wkt")).select(
-        "parcel_id", "block_geoid", "units", "srid", outline["kind"].alias("geom_kind"), outline["coords"].alias("coords"))
+    table = spread_over_cores(parcels.where(here).select("parcel_id", "block_geoid", "units", "srid", "geom_wkt")).withColumn(
+        "outline", parcel_outline(F.col("geom_wkt"))).select(
+        "parcel_id", "block_geoid", "units", "srid", F.col("outline.kind").alias("geom_kind"), "outline.coords")
     out = out or job_dir(spark, "spatial_parcels")
     sinks.save(parcels.where(~here), f"{out}/quarantine", "overwrite")
     return sinks.save_and_read(table, f"{out}/parcels", "overwrite")
@@ -225,7 +225,7 @@ def ingest_boundary_layer(spark: SparkSession, base: str, out: str | None = None
     """The layer in lon/lat with geometry counts and box; rejects repeated layer positions and
     stores the converted layer with its geometry."""
     layer = SP.region_layer(_t(spark, base, "regions"))
-    SP.check_unique_order(SP.layer_stats(layer, SP.DEFAULT_CELL_SIZE))
+    SP.check_unique_order(SP.layer_stats(layer))
     out = out or job_dir(spark, "boundary_layer")
     stored = sinks.save_and_read(layer.drop("coords_json"), out, "overwrite")
     return stored.select("region_ord", "region_name", "geom_kind", "n_parts", "n_holes", "n_vertices",
@@ -238,7 +238,7 @@ def region_area(spark: SparkSession, base: str) -> DataFrame:
 
 
 def region_overlap_report(spark: SparkSession, base: str) -> DataFrame:
-    return SP.region_overlap_report(SP.region_layer(_t(spark, base, "regions")))
+    return SP.region_overlap_report(SP.region_layer(SP.check_region_reference(_t(spark, base, "regions"))))
 
 
 def region_name_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -249,8 +249,8 @@ def region_name_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 def spatial_join_intersects(spark: SparkSession, base: str) -> DataFrame:
     """Every (region, distinct parcel shape) pair whose closed shapes share a point."""
-    return SP.intersecting_pairs(SP.without_foreign_outlines(_t(spark, base, "parcels")),
-                                 SP.region_layer(SP.check_region_reference(_t(spark, base, "regions"))))
+    return SP.spatial_join_intersects(SP.without_foreign_outlines(_t(spark, base, "parcels")),
+                                      SP.region_layer(SP.check_region_reference(_t(spark, base, "regions"))))
 
 
 def assign_region(spark: SparkSession, base: str) -> DataFrame:

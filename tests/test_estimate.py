@@ -228,7 +228,7 @@ def test_located_rows_agree_with_and_without_a_broadcast_layer(spark, monkeypatc
     base = data_dir("sf0.001")
     found = [sorted(map(str, jobs.unassigned_parcels(spark, base).collect()))]
     counts = [sorted(map(tuple, jobs.approx_region_parcel_counts(spark, base).collect()))]
-    monkeypatch.setattr(spatial, "MAX_BROADCAST_VERTICES", 0)
+    monkeypatch.setattr(spatial, "MAX_BROADCAST_EDGES", 0)
     found.append(sorted(map(str, jobs.unassigned_parcels(spark, base).collect())))
     counts.append(sorted(map(tuple, jobs.approx_region_parcel_counts(spark, base).collect())))
     assert found[0] == found[1] != []

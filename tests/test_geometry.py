@@ -99,13 +99,12 @@ def brute_pairs(parcels: pd.DataFrame, layer: pd.DataFrame) -> set:
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-@pytest.mark.parametrize("cell", [0.004, 0.01, 0.2])
-def test_grid_join_equals_brute_force(spark, sf, cell):
+@pytest.mark.parametrize("cell", [0.004, 0.01, 0.2, None])
+def test_spatial_join_equals_brute_force(spark, sf, cell):
     base = data_dir(sf)
     parcels = read_table(spark, base, "parcels")
     layer = SP.region_layer(read_table(spark, base, "regions"))
-    shapes = SP.parcel_shapes(parcels.select("parcel_id", "block_geoid", "units", "geom_wkt"))
-    got = SP.spatial_join_intersects(shapes, layer, cell, carry=()).collect()
+    got = SP.spatial_join_intersects(parcels, layer, cell).collect()
     got_set = {(r.region_ord, r.parcel_id, r.block_geoid, r.geom_wkt) for r in got}
     assert len(got_set) == len(got), "a pair was emitted twice"
     expected = brute_pairs(parcels.toPandas(), layer.select("region_ord", "coords_json").toPandas())
@@ -114,30 +113,61 @@ def test_grid_join_equals_brute_force(spark, sf, cell):
 
 def test_shuffled_grid_join_with_salted_cells_equals_brute_force(spark, monkeypatch):
     # Force the path of a layer too large to broadcast, with tiny buckets so dense cells are salted.
-    monkeypatch.setattr(SP, "MAX_BROADCAST_CELLS", 0)
-    monkeypatch.setattr(SP, "MAX_BROADCAST_VERTICES", 0)
+    monkeypatch.setattr(SP, "MAX_BROADCAST_EDGES", 0)
     monkeypatch.setattr(SP, "CELL_ROWS_PER_TASK", 20)
     base = data_dir("odd")
     parcels = read_table(spark, base, "parcels")
     layer = SP.region_layer(read_table(spark, base, "regions"))
-    shapes = SP.parcel_shapes(parcels.select("parcel_id", "block_geoid", "units", "geom_wkt"))
-    got = SP.spatial_join_intersects(shapes, layer, 0.01, carry=()).collect()
+    got = SP.spatial_join_intersects(parcels, layer, 0.01).collect()
     got_set = {(r.region_ord, r.parcel_id, r.block_geoid, r.geom_wkt) for r in got}
     assert len(got_set) == len(got), "a pair was emitted twice"
     expected = brute_pairs(parcels.toPandas(), layer.select("region_ord", "coords_json").toPandas())
     assert got_set == expected
 
 
+# Made-up shapes against a layer with a hole, a notch, two overlapping parts and a region inside a parcel.
+LAYER = [("MULTIPOLYGON", [[[[0, 0], [10, 0], [10, 10], [0, 10], [0, 0]], [[3, 3], [7, 3], [7, 7], [3, 7], [3, 3]]]]),
+         ("MULTIPOLYGON", [[[[20, 0], [30, 0], [30, 4], [24, 4], [24, 10], [20, 10], [20, 0]]]]),
+         ("MULTIPOLYGON", [[[[40, 0], [50, 0], [50, 10], [40, 10], [40, 0]]], [[[42, 2], [52, 2], [52, 12], [42, 12], [42, 2]]]]),
+         ("POLYGON", [[[60.2, 0.2], [60.4, 0.2], [60.3, 0.4], [60.2, 0.2]]]), ("POLYGON", [[[0, 0], [55, 20], [0, 20], [0, 0]]])]
+
+
+@pytest.mark.parametrize("most_edges", [0, 10 ** 6])
+def test_made_up_shapes_equal_brute_force(spark, monkeypatch, most_edges):
+    import json
+    import random
+
+    monkeypatch.setattr(SP, "MAX_BROADCAST_EDGES", most_edges)
+    rng = random.Random(1)
+    texts = [box(4, 4, 5, 5), box(3, 3, 7, 7), box(26, 6, 28, 8), box(24, 4, 26, 6), box(44, 4, 45, 5), box(59, -1, 62, 2), box(-500, -500, 500, 500),
+             "POINT (10 5)", "POINT (5 5)", "POINT (0 0)", "POINT (70 70)", "POLYGON ((2 2, 8 2, 8 8, 2 8, 2 2), (2.5 2.5, 7.5 2.5, 7.5 7.5, 2.5 7.5, 2.5 2.5))",
+             "MULTIPOLYGON (((4 4, 5 4, 5 5, 4 4)), ((45 5, 46 5, 46 6, 45 5)))", "POLYGON EMPTY", None]
+    for _ in range(150):
+        x, y, size = rng.randrange(-4, 124) / 2, rng.randrange(-4, 44) / 2, rng.choice([0.1, 0.5, 3, 20])
+        texts.append(rng.choice([box(x, y, x + size, y + size), f"POLYGON (({x} {y}, {x + size} {y}, {x} {y + size}, {x} {y}))", f"POINT ({x} {y})"]))
+    regions = spark.createDataFrame([(k, f"r{k}", json.dumps({"type": t.title().replace("polygon", "Polygon"), "coordinates": c}))
+                                     for k, (t, c) in enumerate(LAYER)], "region_ord long, region_name string, geom_geojson string")
+    layer = SP.region_layer(regions, "lonlat")
+    assert layer.where("coords is null").count() == 0
+    parcels = spark.createDataFrame([(str(k), "b", t) for k, t in enumerate(texts)], "parcel_id string, block_geoid string, geom_wkt string")
+    got = {(r.region_ord, r.parcel_id, r.block_geoid, r.geom_wkt) for r in SP.spatial_join_intersects(parcels, layer).collect()}
+    assert got == brute_pairs(parcels.toPandas(), layer.select("region_ord", "coords_json").toPandas())
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_broadcast_index_equals_brute_force(spark, sf):
+def test_assigned_regions_are_the_last_that_meet(spark, sf):
+    from dasymetry.plans import jobs
+
     base = data_dir(sf)
-    parcels = read_table(spark, base, "parcels")
-    layer = SP.region_layer(read_table(spark, base, "regions"))
-    got = SP.intersecting_pairs(parcels, layer).collect()
-    got_set = {(r.region_ord, r.parcel_id, r.block_geoid, r.geom_wkt) for r in got}
-    assert len(got_set) == len(got)
-    expected = brute_pairs(parcels.toPandas(), layer.select("region_ord", "coords_json").toPandas())
-    assert got_set == expected
+    layer = SP.region_layer(read_table(spark, base, "regions")).select("region_ord", "region_name", "coords_json").toPandas()
+    names, met = dict(zip(layer.region_ord, layer.region_name)), {}
+    for order, *key in brute_pairs(read_table(spark, base, "parcels").toPandas(), layer):
+        met.setdefault(tuple(key), []).append(order)
+    want = {(*key, max(orders), names[max(orders)], len(orders)) for key, orders in met.items()}
+    got = [tuple(r) for r in jobs.assign_region(spark, base).collect()]
+    assert len(got) == len(want) and set(got) == want
+    named = [tuple(r) for r in jobs.drop_unassigned(spark, base).collect()]
+    assert len(named) == len(set(named)) and set(named) == {w for w in want if w[4] is not None}
 
 
 def test_fast_wkt_reader_matches_literal_reader():
