@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dasymetry.config import DEFAULT_CONFIG, DENSITY_MEASURE, TOTAL_MEASURE, MeasureConfig
-from dasymetry.functions.columns import prefix, safe_div, split_measure, split_year, strict_sum
+from dasymetry.functions.columns import prefix, safe_div, strict_sum
 from dasymetry.operators.allocate import broadcast_if_small, explode_levels
 
 
+def named_blocks(named: DataFrame) -> DataFrame:
+    """Assigned parcel units and rows per (block_geoid, region_name)."""
+    return named.groupBy("block_geoid", "region_name").agg(strict_sum("units").alias("units"), F.sum("n_rows").alias("n_rows"))
+
+
 def eligible_blocks(named: DataFrame, facts: DataFrame) -> DataFrame:
     """Assigned parcel units per (block_geoid, region_name), for blocks whose
     block group and tract both have a selected fact row.
@@ -26,8 +31,7 @@ def eligible_blocks(named: DataFrame, facts: DataFrame) -> DataFrame:
     broadcast only after it has been counted (see `broadcast_if_small`), so
     the eligibility test never shuffles parcel rows.
     """
-    blocks = (named.groupBy("block_geoid", "region_name")
-              .agg(strict_sum("units").alias("units"), F.sum("n_rows").alias("n_rows")))
+    blocks = named_blocks(named)
     zones = broadcast_if_small(facts.select("level", "zone").distinct())
     bg_z = zones.where(F.col("level") == "bg").select(F.col("zone").alias("_bg"))
     tr_z = zones.where(F.col("level") == "tract").select(F.col("zone").alias("_tr"))
@@ -51,21 +55,26 @@ def region_zone_crosswalk(eligible: DataFrame, totals: DataFrame) -> DataFrame:
                     F.col("n_parcels").cast("bigint").alias("n_parcels")))
 
 
+def measured_years(facts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every (measure, year) that some fact of a parcel-holding zone carries."""
+    return facts.join(totals.select("level", "zone"), ["level", "zone"], "left_semi").select("measure", "year").distinct()
+
+
 def sum_by_region(crosswalk: DataFrame, facts: DataFrame, totals: DataFrame,
-                  config: MeasureConfig = DEFAULT_CONFIG) -> DataFrame:
+                  config: MeasureConfig = DEFAULT_CONFIG, pairs: DataFrame | None = None) -> DataFrame:
     """Region counts per measure and year: region_name, year, measure, value.
 
     value = sum over crosswalk rows and matching facts of weight * value
     (NULL if any term is NULL). Every region with an eligible parcel gets
     every (measure, year) that some fact of a parcel-holding zone carries;
-    cells no parcel reaches are 0.
+    cells no parcel reaches are 0. With only some zones' facts, `pairs` must
+    name every (measure, year), see `measured_years`.
     """
     counts = (crosswalk.join(facts, ["level", "zone"], "inner")
               .groupBy("region_name", "measure", "year")
               .agg(strict_sum(F.col("weight") * F.col("value")).alias("value"))
               .withColumn("_hit", F.lit(True)))
-    pairs = (facts.join(totals.select("level", "zone"), ["level", "zone"], "left_semi")
-             .select("measure", "year").distinct())
+    pairs = measured_years(facts, totals) if pairs is None else pairs
     config_pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.lit(y).alias("year"))
                              for m, y in config.measure_year_pairs()])
     grid = (crosswalk.select("region_name").distinct()
@@ -112,16 +121,6 @@ def population_density(sums: DataFrame, layer: DataFrame) -> DataFrame:
                     safe_div(F.col("value"), F.col("area_m2")).alias("value")))
 
 
-def label_measure_type(config: MeasureConfig = DEFAULT_CONFIG) -> list[tuple[str, str]]:
-    """(measure, 'count' | 'ratio') for every output measure of the configuration."""
-    return [(m, "count") for m in config.count_measures()] + [(m, "ratio") for m in config.ratio_measures()]
-
-
-def measure_type_column(config: MeasureConfig = DEFAULT_CONFIG):
-    ratios = config.ratio_measures()
-    return F.when(F.col("measure").isin(ratios), "ratio").otherwise("count")
-
-
 def check_unique_names(names: DataFrame) -> None:
     """Fail when a region name occurs twice in the names table (it would duplicate rows)."""
     dup = names.groupBy("region_name").count().where(F.col("count") > 1).limit(1).collect()
@@ -132,7 +131,3 @@ def check_unique_names(names: DataFrame) -> None:
 def join_region_names(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Attach region geoid and type by exact name; unmatched rows keep NULLs."""
     return rows.join(names.select("geoid", "region_type", "region_name"), "region_name", "left")
-
-
-def split_measure_year(names: DataFrame, col: str = "name") -> DataFrame:
-    return names.select(col, split_measure(F.col(col)).alias("measure"), split_year(F.col(col)).alias("year"))

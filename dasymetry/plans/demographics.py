@@ -102,8 +102,13 @@ def region_demographics(est: Estimate, names: DataFrame, config: MeasureConfig =
     """Seven-column long output: counts, percentages and density per region and year."""
     if check_names:
         I.check_unique_names(names)
-    counts = est.sums.withColumn("measure_type", F.lit("count"))
-    ratios = (I.percent_of_total(est.sums).unionByName(I.population_density(est.sums, est.layer))
+    return demographic_rows(est.sums, est.layer, names)
+
+
+def demographic_rows(sums: DataFrame, layer: DataFrame, names: DataFrame) -> DataFrame:
+    """The long output rows that follow from the regions' sums."""
+    counts = sums.withColumn("measure_type", F.lit("count"))
+    ratios = (I.percent_of_total(sums).unionByName(I.population_density(sums, layer))
               .withColumn("measure_type", F.lit("ratio")))
     rows = counts.unionByName(ratios)
     return I.join_region_names(rows, names).select(*OUTPUT_COLUMNS)

@@ -13,6 +13,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SAVE_MODES = ("error", "errorifexists", "overwrite", "append", "ignore")
 
@@ -37,7 +38,7 @@ def save_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
     """The Parquet table at `path`, or None if nothing is stored there."""
     try:
         return spark.read.schema(schema).parquet(path)
