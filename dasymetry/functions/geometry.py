@@ -33,8 +33,11 @@ def geojson_kind(geojson: Column) -> Column:
 
 def geojson_coords(geojson: Column) -> Column:
     """Parse a GeoJSON Polygon or MultiPolygon into the coords array (NULL if unreadable)."""
-    t = F.get_json_object(geojson, "$.type")
-    raw = F.get_json_object(geojson, "$.coordinates")
+    return polygon_coords(F.get_json_object(geojson, "$.type"), F.get_json_object(geojson, "$.coordinates"))
+
+
+def polygon_coords(t: Column, raw: Column) -> Column:
+    """The coords array from a GeoJSON geometry's type and the text of its coordinates."""
     text = F.when(t == "Polygon", F.concat(F.lit("["), raw, F.lit("]"))).when(t == "MultiPolygon", raw)
     parsed = F.from_json(text, COORDS_TYPE)
     ok = (F.size(parsed) > 0) & F.forall(

@@ -65,12 +65,21 @@ def region_layer(regions: DataFrame, source: str = "mercator") -> DataFrame:
 
     Columns: region_ord, region_name, geom_kind, coords, coords_json, min_x,
     min_y, max_x, max_y, n_parts, n_holes, n_vertices, area_m2. Rows whose
-    GeoJSON cannot be read keep NULL geometry columns.
+    GeoJSON cannot be read keep NULL geometry columns. A layer that has its
+    outlines in `coords`, as one read from a file, is taken as it is.
     """
+    if "coords" in regions.columns:
+        return _measured(regions.select("region_ord", "region_name", F.when(F.col("coords").isNotNull(), F.when(
+            F.size("coords") > 1, "multipolygon").otherwise("polygon")).alias("geom_kind"), "coords"))
     parsed = G.geojson_coords(F.col("geom_geojson"))
     coords = G.mercator_to_lonlat(parsed) if source == "mercator" else parsed
     base = regions.select("region_ord", "region_name", G.geojson_kind(F.col("geom_geojson")).alias("geom_kind"),
                           coords.alias("coords"))
+    return _measured(base)
+
+
+def _measured(base: DataFrame) -> DataFrame:
+    """Outlines with their boxes, counts and areas."""
     box = G.bbox(F.col("coords"))
     return base.select(
         "region_ord", "region_name", "geom_kind", "coords",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dasymetry.config import DEFAULT_CONFIG, MeasureConfig
 from dasymetry.functions.columns import split_measure, split_year
+from dasymetry.functions import geometry as G
 from dasymetry.functions.udfs import parcel_outline
 from dasymetry.operators import allocate as A
 from dasymetry.operators import indicators as I
@@ -23,6 +24,7 @@ from dasymetry.plans import reports as RP
 from dasymetry.session import job_dir, shared_dir, spread_over_cores
 from dasymetry.sources import facts as FA
 from dasymetry.sources import sinks
+from dasymetry.sources.layer_file import read_layer_file
 from dasymetry.sources.tables import read_table, union_tables as _union
 
 
@@ -233,6 +235,18 @@ def ingest_boundary_layer(spark: SparkSession, base: str, out: str | None = None
                          F.col("max_x").alias("max_lon"), F.col("max_y").alias("max_lat"))
 
 
+def ingest_layer_file(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """A boundary layer from one GeoJSON file, converted to lon/lat and stored with its geometry.
+
+    Returns each feature's place in the file and its box before and after the conversion.
+    """
+    stored = sinks.save_and_read(read_layer_file(spark, path), out or job_dir(spark, "layer_file"), "overwrite")
+    here, there = G.bbox(F.col("file_coords")), G.bbox(F.col("coords"))
+    names = {"min_x": "min_lon", "min_y": "min_lat", "max_x": "max_lon", "max_y": "max_lat"}
+    return stored.select(F.col("region_ord").alias("pos"), "region_name", *(here[k].alias(k) for k in names),
+                         *(there[k].alias(name) for k, name in names.items()))
+
+
 def region_area(spark: SparkSession, base: str) -> DataFrame:
     return I.region_area(SP.region_layer(_t(spark, base, "regions")))
 
