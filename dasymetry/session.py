@@ -87,10 +87,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
-
-
 _SHIPPED: set = set()
 
 
