@@ -274,7 +274,7 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
         return pa.array(out, SCORES)
 
     names = ("n_tokens", "n_known", "base_score", "score")
-    keep = F.struct(F.lit(0), *(c for c in docs.columns if c not in ("text", *names)))
+    keep = F.struct(F.lit(0).alias("_always"), *(c for c in docs.columns if c not in ("text", *names)))
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), keep.alias("doc"),
                                 scores(F.col("text").cast("string")).alias("found")).select(
         "row", "doc", "found.*"), "class-scores")
@@ -284,4 +284,4 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
     more = F.coalesce("logs", F.lit(0.0))
     return scored.join(others, "row", "left").select(
         "doc.*", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score")).drop("col1")
+        (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score")).drop("_always")

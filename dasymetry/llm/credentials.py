@@ -83,7 +83,7 @@ def find_credentials(docs: DataFrame) -> DataFrame:
     its own. NULL and empty texts have no spans; repeated rows stay repeated.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keep = F.struct(F.lit(0), *(c for c in docs.columns if c not in ("text", "spans")))
+    keep = F.struct(F.lit(0).alias("_always"), *(c for c in docs.columns if c not in ("text", "spans")))
     cut = stored(docs.select(F.monotonically_increasing_id().alias("row"), keep.alias("doc"),
                              F.concat(*(_cuts(text, part) for part in PARTS)).alias("cuts")), "credentials")
     before = Window.partitionBy("row", "kind").orderBy("k")
@@ -96,4 +96,4 @@ def find_credentials(docs: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("start", "rank", "kind", "end"))).alias("spans"))
     none = F.array().cast("array<struct<start:bigint,rank:int,kind:string,end:bigint>>")
     return cut.select("row", "doc").join(spans, "row", "left").select(
-        "doc.*", F.coalesce("spans", none).alias("spans")).drop("col1")
+        "doc.*", F.coalesce("spans", none).alias("spans")).drop("_always")
