@@ -1,15 +1,17 @@
 """Log-probability of texts under a class-based bigram model (Brown et al.).
 
-    P(word | previous word) = P(class | previous class) * P(word | class)
-
-Exchange clustering assigns words to classes: each word moves to the class
-that raises the likelihood of the class bigrams most, until few words move.
-Frequent words are clustered one by one, all others together with those that
-share their ending, so every word of the corpus has a class.
-
-Word and bigram counts cover the whole training corpus. Counts of frequent
-words are sent to every task; the remaining words of each document meet their
-counts in a join, since their number grows with the corpus.
+    P(word | history) = P(class of word | class of history) * P(word | class of word)
+
+Exchange clustering gives every word of the corpus a class: words move to the
+class that raises the likelihood of the class bigrams most. The most frequent
+words are exchanged one after another on their own bigram counts. From these
+first classes, Spark then sums for all words how often each class stands before
+and after them, and moves each word by its sums; only the class-by-class table
+is needed for that. A few such rounds settle the frequent words, whose classes
+every task holds. One more step places all other words, however many there are.
+
+As a history, words beyond the frequent ones share one class. What a text needs
+of them is then a join on the word alone, without its neighbours' classes.
 """
 
 from __future__ import annotations
@@ -20,16 +22,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dasymetry.llm.text import stored, word_lists
 from dasymetry.session import ship_package
 
-#: Words with counts in every task, words and endings that are clustered, bytes of an ending, and classes.
-FREQUENT, WORDS, ENDINGS, ENDING_BYTES, CLASSES = 250_000, 800, 200, 3, 48
+#: Words whose classes every task holds, words that make the first classes, classes, and rounds over all frequent words.
+FREQUENT, FIRST, CLASSES, ROUNDS = 250_000, 800, 48, 3
 #: Added to every count.
 ADDED = 0.1
+#: Id of the end of a text, id of all words beyond the frequent ones, and pairs of ids in one stored row.
+END, OTHER, CHUNK = 0, -1, 1024
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -48,62 +52,30 @@ def word_counts(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-class Units(dict):
-    """Row of each frequent word; other words get a negative number for their ending and are noted in `others`."""
+class Ids(dict):
+    """Id of each frequent word; other words get OTHER and are noted in `others`."""
 
-    def __init__(self, rows: dict[bytes, int], endings: dict[bytes, int], rest: int):
-        super().__init__(rows)
-        self.endings, self.rest, self.others = endings, rest, []
+    def __init__(self, words: list[bytes]):
+        super().__init__((w, k) for k, w in enumerate(words, END + 1))
+        self.others: list[bytes] = []
 
     def __missing__(self, word: bytes) -> int:
         self.others.append(word)
-        return -1 - self.endings.get(word[-ENDING_BYTES:], self.rest)
+        return OTHER
 
 
 @dataclass
 class Vocabulary:
-    """Frequent words with counts, and the units that are clustered.
-
-    Units are the most frequent words, then endings, then all other words,
-    then the end of a text.
-    """
+    """Frequent words, the counts by id (the end of a text first), and totals over all words."""
 
     words: list[bytes]
     counts: np.ndarray
-    endings: list[bytes]
-    ending_types: list[int]
-    texts: int
     tokens: int
     types: int
 
-    @property
-    def single(self) -> int:
-        """Words that are units of their own; those units come first."""
-        return min(WORDS, len(self.words))
-
-    @property
-    def n_units(self) -> int:
-        return self.single + len(self.endings) + 2
-
-    def unit_types(self) -> np.ndarray:
-        """Distinct words of each unit; the end of a text counts as one."""
-        inside = np.array([*[1] * self.single, *self.ending_types, 0, 1], np.int64)
-        place = {ending: self.single + k for k, ending in enumerate(self.endings)}
-        inside[-2] = self.types - (self.texts > 0) - sum(self.ending_types)
-        for word in self.words[:self.single]:
-            inside[place.get(word[-ENDING_BYTES:], self.n_units - 2)] -= 1
-        return inside
-
-    def lookup(self) -> tuple[Units, np.ndarray]:
-        """Rows of words, and the unit of each row."""
-        endings = {ending: self.single + k for k, ending in enumerate(self.endings)}
-        rest = self.n_units - 2
-        units = np.array([k if k < self.single else endings.get(w[-ENDING_BYTES:], rest) for k, w in enumerate(self.words)], np.int64)
-        return Units({w: k for k, w in enumerate(self.words)}, endings, rest), units
-
 
 def vocabulary(counts: DataFrame, n_texts: int) -> Vocabulary:
-    """Frequent words and endings of a table of word counts; at most FREQUENT words reach the driver."""
+    """Vocabulary of a table of word counts; at most FREQUENT words reach the driver."""
     level = F.floor(F.log2("n") * 16)
     levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("types"), F.sum("n").alias("n")).collect()
     least, held = 1 << 62, 0
@@ -113,44 +85,66 @@ def vocabulary(counts: DataFrame, n_texts: int) -> Vocabulary:
             break
         least = row["level"]
     frequent = sorted(((-r["n"], bytes(r["word"])) for r in counts.where(level >= least).toArrow().to_pylist()))
-    endings = counts.groupBy(F.substring("word", -ENDING_BYTES, ENDING_BYTES).alias("ending")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("types")).orderBy(F.desc("n"), "ending").limit(ENDINGS).collect()
     return Vocabulary(
-        [w for _, w in frequent], np.array([-n for n, _ in frequent], np.int64), [bytes(r["ending"]) for r in endings],
-        [r["types"] for r in endings], n_texts, sum(r["n"] for r in levels) + n_texts,
-        sum(r["types"] for r in levels) + (n_texts > 0))
+        [w for _, w in frequent], np.array([n_texts, *(-n for n, _ in frequent)], np.int64),
+        sum(r["n"] for r in levels) + n_texts, sum(r["types"] for r in levels) + (n_texts > 0))
 
 
-def unit_sequence(text: bytes | None, rows: Units, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and units of a text's words."""
-    parts = [np.fromiter(map(rows.__getitem__, words), np.int64, len(words)) for words in word_lists((text or b"").lower())]
-    found = np.concatenate(parts) if parts else np.empty(0, np.int64)
-    known = found >= 0
-    out = -1 - found
-    out[known] = units[found[known]]
-    return found, out
+def word_ids(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """All texts as (ids, others), an END after each text.
 
+    A row starts with the last id of the row before, so every two neighbours
+    stand in exactly one row. `others` are the words of all later OTHERs.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocab.words)
+
+    def rows(seen: list[int], others: list[bytes]) -> pa.RecordBatch:
+        ids = np.array(seen, np.int32)
+        starts = range(0, len(ids) - 1, CHUNK)
+        parts = [ids[s:s + CHUNK + 1] for s in starts]
+        ends = np.cumsum([0, *map(len, parts)])
+        rare = np.cumsum([0, *((p[1:] == OTHER).sum() for p in parts)])
+        values = np.concatenate(parts) if parts else ids[:0]
+        return pa.record_batch({
+            "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
+            "others": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(others, pa.binary()))})
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, seen = Ids(shared.value), [END]
+        for batch in batches:
+            for text in batch["text"].cast(pa.binary()):
+                for words in word_lists((text.as_py() or b"").lower()):
+                    seen += map(ids.__getitem__, words)
+                    if len(seen) > 1000 * CHUNK:
+                        yield rows(seen, ids.others)
+                        seen, ids.others = seen[-1:], []
+                seen.append(END)
+        yield rows(seen, ids.others)
+
+    return docs.select(F.col("text").cast("string")).mapInArrow(encode, "ids array<int>, others array<binary>")
+
+
+def neighbours(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Every id but the last of its row, and the id after it."""
+    ids, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy()
+    inside = np.ones(max(len(ids) - 1, 0), bool)
+    inside[ends[1:-1] - ends[0] - 1] = False
+    return ids[:-1][inside], ids[1:][inside]
 
-def unit_bigrams(docs: DataFrame, vocab: Vocabulary) -> np.ndarray:
-    """How often each unit follows each other one; a text starts after the end of another."""
-    shared, n = docs.sparkSession.sparkContext.broadcast(vocab), vocab.n_units
+
+def transitions(ids: DataFrame, of: np.ndarray) -> np.ndarray:
+    """How often a group of ids follows another; `of` has the group of each id, and last that of OTHER, the highest."""
+    shared, n = ids.sparkSession.sparkContext.broadcast(of), int(of[OTHER]) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, units = shared.value.lookup()
         total = np.zeros(n * n, np.int64)
         for batch in batches:
-            pairs = [np.empty(0, np.int64)]
-            for text in batch["text"].cast(pa.binary()):
-                _, seen = unit_sequence(text.as_py(), rows, units)
-                rows.others.clear()
-                seen = np.concatenate([[n - 1], seen, [n - 1]])
-                pairs.append(seen[:-1] * n + seen[1:])
-            total += np.bincount(np.concatenate(pairs), minlength=n * n)
+            before, after = neighbours(batch["ids"])
+            total += np.bincount(shared.value[before] * n + shared.value[after], minlength=n * n)
         seen = np.flatnonzero(total)
         yield pa.record_batch({"pair": pa.array(seen, pa.int32()), "n": pa.array(total[seen], pa.int64())})
 
-    table = docs.select(F.col("text").cast("string")).mapInArrow(count, "pair int, n long").groupBy("pair").agg(
-        F.sum("n").alias("n")).toArrow()
+    table = ids.select("ids").mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(n * n)
     out[table["pair"].to_numpy()] = table["n"].to_numpy()
     return out.reshape(n, n)
@@ -201,46 +195,137 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, rounds: int =
     return of
 
 
+def _sums_of_frequent(ids: DataFrame, of: np.ndarray) -> DataFrame:
+    """(word, cell, n): how often each class stands after (first cells) and before (last cells) each frequent word."""
+    shared, side = ids.sparkSession.sparkContext.broadcast(of), CLASSES + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = shared.value
+        total = np.zeros((len(classes) - 1) * 2 * side, np.int32)
+        for batch in batches:
+            before, after = neighbours(batch["ids"])
+            for word, cell in ((before, classes[after]), (after, side + classes[before])):
+                np.add.at(total, (word * (2 * side) + cell)[word != OTHER], 1)
+        seen = np.flatnonzero(total)
+        for k in range(0, len(seen), 1 << 18):
+            some = seen[k:k + (1 << 18)]
+            yield pa.record_batch({"word": pa.array(some // (2 * side), pa.int32()), "cell": pa.array(some % (2 * side), pa.int32()),
+                                   "n": pa.array(total[some], pa.int64())})
+
+    return ids.select("ids").mapInArrow(count, "word int, cell int, n long")
+
+
+def _sums_of_others(ids: DataFrame, of: np.ndarray) -> DataFrame:
+    """The same for all words beyond the frequent ones."""
+    shared, side = ids.sparkSession.sparkContext.broadcast(of), CLASSES + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, after = neighbours(batch["ids"])
+            words, here = batch["others"].flatten(), np.flatnonzero(after == OTHER)
+            # The word after stands in the next pair, unless the row ends.
+            follows = here[(here + 1 < len(after))]
+            follows = follows[before[follows + 1] == OTHER]
+            place = np.searchsorted(here, follows)
+            cells = np.concatenate([side + shared.value[before[here]], shared.value[after[follows + 1]]])
+            yield pa.record_batch({"word": pa.concat_arrays([words, words.take(pa.array(place))]),
+                                   "cell": pa.array(cells, pa.int32()), "n": pa.array(np.ones(len(cells), np.int64))})
+
+    return ids.mapInArrow(count, "word binary, cell int, n long")
+
+
+def _placed(sums: DataFrame, joint: np.ndarray) -> DataFrame:
+    """(word, class, cells): the class in which each word's neighbours are most likely, given the classes' transitions."""
+    before, after = joint.sum(axis=1), joint.sum(axis=0)
+    n = joint.sum() + 1
+    ahead = np.log((joint + (after + ADDED) / n) / (before[:, None] + 1))
+    behind = np.log((joint + (before[:, None] + ADDED) / n) / (after + 1))
+    shared = sums.sparkSession.sparkContext.broadcast(np.concatenate([ahead[:CLASSES].T, behind[:, :CLASSES]]))
+
+    @F.arrow_udf("int")
+    def best(cells: pa.Array) -> pa.Array:
+        gains, flat = shared.value, cells.flatten()
+        table = np.zeros((len(cells), len(gains)))
+        of_row = np.repeat(np.arange(len(cells)), np.diff(cells.offsets.to_numpy()))
+        table[of_row, flat.field("cell").to_numpy()] = flat.field("n").to_numpy()
+        return pa.array((table @ gains).argmax(axis=1), pa.int32())
+
+    # Dealt out by word once, rows meet for both sums.
+    cells = sums.groupBy("word", "cell").agg(F.sum("n").alias("n")).groupBy("word").agg(
+        F.collect_list(F.struct("cell", "n")).alias("cells"))
+    return cells.select("word", best("cells").alias("class"), "cells")
+
+
+def frequent_classes(ids: DataFrame, n_ids: int) -> np.ndarray:
+    """Class of each id; the last entry, for OTHER, is CLASSES."""
+    first = min(FIRST, n_ids)
+    bigrams = transitions(ids, np.minimum(np.arange(n_ids + 1), first))[:first, :first]
+    of = np.full(n_ids + 1, CLASSES)
+    of[:first] = exchange_classes(bigrams, CLASSES)
+    for turn in range(ROUNDS):
+        moved = _placed(_sums_of_frequent(ids, of), transitions(ids, of)).select("word", "class").toArrow()
+        word, new = moved["word"].to_numpy(), moved["class"].to_numpy()
+        # Neighbours that move at once can trade places forever, so placed words take turns.
+        free = (of[word] == CLASSES) | ((word % 2 == turn % 2) & (word >= first))
+        of[word[free]] = new[free]
+    of[:-1][of[:-1] == CLASSES] = 0  # only without any text
+    return of
+
+
 @dataclass
 class ClassModel:
-    """Base-10 logarithms: of a class after a class, and of a unit in its class.
+    """Base-10 logarithms: of a class after a class, of an id in its class, and of what a class divides counts by.
 
-    For units of many words, `unit` leaves out the word's own count, which
-    `word_scale` divides by: P(word | unit) = (n + ADDED) * 10 ** word_scale.
+    `unseen` is that of a word without a count after each class. Every class
+    keeps room for one such word, so all probabilities after a class add up to 1.
     """
 
     vocab: Vocabulary
     of: np.ndarray
     step: np.ndarray
-    unit: np.ndarray
-    word_scale: np.ndarray
-
-
-def fit(vocab: Vocabulary, bigrams: np.ndarray) -> ClassModel:
-    """Class model of the units' bigram counts."""
-    of = exchange_classes(bigrams)
-    member = np.eye(CLASSES)[of]
-    joint, units = member.T @ bigrams @ member, bigrams.sum(axis=0)
-    sizes = joint.sum(axis=0) + ADDED
-    step = np.log10((joint + sizes / sizes.sum()) / (joint.sum(axis=1, keepdims=True) + 1))
-    in_class = np.log10((units + ADDED) / (member.T @ (units + ADDED))[of])
-    many = np.arange(len(units)) >= vocab.single
-    many[-1] = False  # the end of a text
-    return ClassModel(vocab, of, step, in_class, np.where(many, -np.log10(units + ADDED * (vocab.unit_types() + 1)), np.nan))
+    word: np.ndarray
+    total: np.ndarray
+    unseen: np.ndarray
 
 
 def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of all texts of `docs`, and the counts of all their words. NULL texts are empty."""
+    """The model of all texts of `docs`, and (word, n, class) of the words beyond the frequent ones. NULL texts are empty."""
     counts = stored(word_counts(docs), "word-counts")
     vocab = vocabulary(counts, docs.count())
-    return fit(vocab, unit_bigrams(docs, vocab)), counts
-
-
-SCORES = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
-                    ("score", pa.float64()), ("others", pa.list_(pa.binary()))])
-
-
-def score(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
+    ids = stored(word_ids(docs, vocab), "word-ids")
+    of = frequent_classes(ids, len(vocab.counts))
+    joint = transitions(ids, of)
+    side = CLASSES + 1
+    others = stored(_placed(_sums_of_others(ids, of), joint), "word-classes")
+    before = others.select("class", F.explode("cells").alias("c")).where(F.col("c.cell") >= side).groupBy(
+        "class", (F.col("c.cell") - side).alias("before")).agg(F.sum("c.n").alias("n")).collect()
+    joint = joint[:, :CLASSES]
+    for r in before:
+        joint[r["before"], r["class"]] += r["n"]
+    types = np.bincount(of[:-1], minlength=CLASSES)
+    for r in others.groupBy("class").agg(F.count("*").alias("types")).collect():
+        types[r["class"]] += r["types"]
+    total = joint.sum(axis=0) + ADDED * (types + 1)
+    step = np.log10((joint + total / total.sum()) / (joint.sum(axis=1, keepdims=True) + 1))
+    model = ClassModel(vocab, of, step, np.log10(vocab.counts + ADDED) - np.log10(total)[of[:-1]], np.log10(total),
+                       np.log10((10 ** step / total).sum(axis=1) * ADDED))
+    n = F.aggregate(F.filter("cells", lambda c: c["cell"] >= side), F.lit(0).cast("long"), lambda a, c: a + c["n"])
+    return model, others.select("word", n.alias("n"), "class")
+
+
+def _others_step(spark, model: ClassModel) -> DataFrame:
+    """(before, class, step): what a class after another adds to the score of a word beyond the frequent ones."""
+    after = [(k, c, float(model.step[k, c] - model.total[c])) for k in range(CLASSES + 1) for c in range(CLASSES)]
+    # An unseen word has no class; its count of 0 adds log10(ADDED) later.
+    unseen = [(k, -1, float(v - np.log10(ADDED))) for k, v in enumerate(model.unseen)]
+    return spark.createDataFrame([*after, *unseen], "before int, class int, step double")
+
+
+SCORES = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()),
+                    ("others", pa.list_(pa.struct([("word", pa.binary()), ("before", pa.int32())])))])
+
+
+def score(docs: DataFrame, model: ClassModel, others: DataFrame) -> DataFrame:
     """The columns of `docs` but `text`, with n_tokens, n_known, base_score and score.
 
     Tokens are the words and one end of text. `n_known` tokens occur in the
@@ -253,24 +338,25 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
     scale = float(np.log10(vocab.tokens + ADDED * (vocab.types + 1)))
-    end_log, end_known = float(np.log10(vocab.texts + ADDED)), int(vocab.texts > 0)
+    end_known = int(vocab.counts[END] > 0)
 
-    @F.arrow_udf("struct<n_tokens:long,n_known:long,base_score:double,score:double,others:array<binary>>")
+    @F.arrow_udf("struct<n_tokens:long,n_known:long,base_score:double,score:double,others:array<struct<word:binary,before:int>>>")
     def scores(texts: pa.Array) -> pa.Array:
         m = shared.value
-        rows, units = m.vocab.lookup()
-        logs, end, out = np.log10(m.vocab.counts + ADDED), m.vocab.n_units - 1, []
+        ids, logs, out = Ids(m.vocab.words), np.log10(m.vocab.counts + ADDED), []
         for text in texts.cast(pa.binary()):
-            rows.others = []
-            found, seen = unit_sequence(text.as_py(), rows, units)
-            classes, frequent = m.of[np.concatenate([[end], seen, [end]])], found >= 0
-            shares = m.word_scale[seen]
-            many = ~np.isnan(shares)
+            ids.others = []
+            parts = [np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
+                     for words in word_lists((text.as_py() or b"").lower())]
+            seen = np.concatenate([[END], *parts, [END]]).astype(np.int64)
+            before, here = m.of[seen[:-1]], seen[1:]
+            held = here != OTHER
+            known = here[held]
             out.append({
-                "n_tokens": len(found) + 1, "n_known": int(frequent.sum()) + end_known,
-                "base_score": logs[found[frequent]].sum() + end_log - scale * (len(found) + 1),
-                "score": m.step[classes[:-1], classes[1:]].sum() + m.unit[seen].sum() + m.unit[end]
-                + shares[many].sum() + logs[found[many & frequent]].sum(), "others": rows.others})
+                "n_tokens": len(here), "n_known": len(known) - 1 + end_known,
+                "base_score": logs[known].sum() - scale * len(here),
+                "score": m.step[before[held], m.of[known]].sum() + m.word[known].sum(),
+                "others": [{"word": w, "before": k} for w, k in zip(ids.others, before[~held].tolist(), strict=True)]})
         return pa.array(out, SCORES)
 
     names = ("n_tokens", "n_known", "base_score", "score")
@@ -279,9 +365,14 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
                                 scores(F.col("text").cast("string")).alias("found")).select(
         "row", "doc", "found.*"), "class-scores")
     # Words beyond the frequent ones have small counts, so no word is a hot key here.
-    others = scored.select("row", F.explode("others").alias("word")).join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("logs"), F.count("n").alias("known"))
-    more = F.coalesce("logs", F.lit(0.0))
-    return scored.join(others, "row", "left").select(
-        "doc.*", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score")).drop("_always")
+    met = scored.select("row", F.explode("others").alias("other")).select("row", "other.*").join(others, "word", "left")
+    logs = F.log10(F.coalesce("n", F.lit(0)) + ADDED)
+    sums = met.withColumn("class", F.coalesce("class", F.lit(-1))).join(
+        F.broadcast(_others_step(spark, model)), ["before", "class"]).groupBy("row").agg(
+        F.sum(logs).alias("logs"), F.sum(logs + F.col("step")).alias("steps"), F.count("n").alias("known"))
+
+    def more(name: str, column: str) -> Column:
+        return (F.col(name) + F.coalesce(column, F.lit(0))).alias(name)
+
+    return scored.join(sums, "row", "left").select(
+        "doc.*", "n_tokens", more("n_known", "known"), more("base_score", "logs"), more("score", "steps")).drop("_always")

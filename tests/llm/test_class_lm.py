@@ -46,3 +46,48 @@ def test_no_training_texts(spark):
     model, counts = class_lm.train(docs(spark, []))
     r = class_lm.score(docs(spark, ["a b"]), model, counts).first()
     assert (r["n_tokens"], r["n_known"]) == (3, 0) and r["base_score"] == 0 and math.isfinite(r["score"])
+
+
+@pytest.mark.parametrize("frequent", [250_000, 12])
+def test_scores_match_a_plain_class_model(spark, monkeypatch, frequent):
+    monkeypatch.setattr(class_lm, "FREQUENT", frequent)
+    monkeypatch.setattr(class_lm, "CHUNK", 7)  # rows of few ids, so that neighbours often lie across rows
+    texts = [None, "", "one", "the the the", *(prose(k % 5, 25 + k) for k in range(40))]
+    model, others = class_lm.train(docs(spark, texts))
+    common = {w: int(model.of[k]) for k, w in enumerate(model.vocab.words, 1)} | {None: int(model.of[0])}
+    rare = {bytes(r["word"]): r["class"] for r in others.collect()}
+    of, k = common | rare, class_lm.CLASSES
+    assert len(common) + len(rare) == model.vocab.types and all(0 <= c < k for c in of.values())
+    assert bool(rare) == (frequent == 12)
+
+    def steps(text):
+        tokens = [None, *(w.lower().encode() for w in words(text or "")), None]
+        return [(common.get(a, k), b) for a, b in zip(tokens, tokens[1:])]
+
+    pairs = [p for t in texts for p in steps(t)]
+    counts, joint, history = Counter(w for _, w in pairs), Counter((a, of[w]) for a, w in pairs), Counter(a for a, _ in pairs)
+    total = [sum(n + 0.1 for w, n in counts.items() if of[w] == c) + 0.1 for c in range(k)]
+
+    def probability(before, word):
+        after = [(joint[before, c] + total[c] / sum(total)) / (history[before] + 1) for c in range(k)]
+        if word in of:
+            return after[of[word]] * (counts[word] + 0.1) / total[of[word]]
+        return sum(p * 0.1 / t for p, t in zip(after, total))
+
+    for before in (0, k):
+        assert sum(probability(before, w) for w in [*of, b"unseen"]) == pytest.approx(1)
+    asked = [*texts, "unseen words and the unseen", prose(9, 50)]
+    for r in class_lm.score(docs(spark, asked), model, others).collect():
+        assert r["score"] == pytest.approx(sum(math.log10(probability(*p)) for p in steps(asked[r["doc_id"]])))
+
+
+def test_words_beyond_the_frequent_ones_join_the_class_of_their_kind(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "FREQUENT", 60)
+    monkeypatch.setattr(class_lm, "CLASSES", 4)
+    # Made-up sentences: nouns follow determiners and verbs follow nouns; the rare ones stand in one sentence each.
+    common = [" ".join(f"det{(i + j) % 5} noun{i * j % 11} verb{(i + 2 * j) % 7}" for j in range(12)) for i in range(60)]
+    rare = [f"det{i % 5} rarenoun{i} verb{i % 7} det{i % 3} noun{i % 11} rareverb{i} det1" for i in range(40)]
+    _, others = class_lm.train(docs(spark, common + rare))
+    kinds = Counter((r["word"][:8], r["class"]) for r in others.collect() if r["word"].startswith(b"rare"))
+    top = {kind: max((n, c) for (k, c), n in kinds.items() if k == kind) for kind in (b"rarenoun", b"rareverb")}
+    assert top[b"rarenoun"][0] >= 36 and top[b"rareverb"][0] >= 36 and top[b"rarenoun"][1] != top[b"rareverb"][1]
