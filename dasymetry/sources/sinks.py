@@ -38,26 +38,37 @@ def save_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: str | StructType, **options) -> DataFrame | None:
     """The Parquet table at `path`, or None if nothing is stored there."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**options).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
-def _current_version(spark: SparkSession, path: str) -> tuple[int, list[str]]:
-    """Number and row folders of the latest complete version of a table; (0, []) before the first."""
-    versions = read_if_exists(spark, f"{path}/versions", "number long, folders array<string>")
-    latest = None if versions is None else versions.agg(F.max(F.struct("number", "folders")).alias("v")).first()["v"]
-    return (latest["number"], latest["folders"]) if latest else (0, [])
+def _current_folders(spark: SparkSession, path: str) -> tuple[int, list[str]]:
+    """Number of the latest change to a table, and its row folders; (0, []) before the first.
+
+    Changes apply in the order of number and folder. Writers that saw the same
+    table give their changes the same number, and none of them is lost.
+    """
+    changes = read_if_exists(spark, f"{path}/versions", "number long, folders array<string>, mode string",
+                             recursiveFileLookup=True)
+    number, folders = 0, []
+    for change in [] if changes is None else sorted(changes.collect(), key=lambda c: (c["number"], c["folders"])):
+        number = change["number"]
+        if change["mode"] == "append":
+            folders = [*folders, *change["folders"]]
+        elif change["mode"] != "error" or not folders:
+            folders = change["folders"]
+    return number, folders
 
 
 def read_version(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows of the latest complete version that `save_version` stored at `path`."""
-    _, folders = _current_version(spark, path)
+    """Rows of the table that `save_version` stored at `path`, as it is now."""
+    _, folders = _current_folders(spark, path)
     if not folders:
         raise FileNotFoundError(f"no table is stored at {path}")
     return spark.read.schema(schema).parquet(*(f"{path}/{folder}" for folder in folders))
@@ -69,23 +80,32 @@ def save_version(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
     Rows go to a folder of their own, which the table takes up only once it
     is complete. A run that fails leaves the table as it was, and DataFrames
     read from earlier versions stay valid. 'error' fails if the table exists,
-    'overwrite' replaces its rows, 'append' adds to them. Folders of replaced
-    versions stay until the table's owner removes them.
+    'overwrite' replaces its rows, 'append' adds to them. Writers can work at
+    the same time: all their appends stay, of several 'error' runs one wins
+    and the others fail, and the table is as if the runs had followed each
+    other. Folders of replaced versions stay until the table's owner removes them.
     """
     if mode not in ("error", "overwrite", "append"):
         raise ValueError(f"unknown save mode {mode!r}; use error, overwrite or append")
     spark = df.sparkSession
-    number, folders = _current_version(spark, path)
-    if folders and mode == "error":
+    if mode == "error" and _current_folders(spark, path)[1]:
         raise FileExistsError(f"a table is stored at {path}")
     folder = f"rows-{uuid.uuid4().hex}"
     df.write.parquet(f"{path}/{folder}")
-    version = [(number + 1, [*(folders if mode == "append" else []), folder])]
-    spark.createDataFrame(version, "number long, folders array<string>").coalesce(1).write.mode("append").parquet(
-        f"{path}/versions")
+    # Rows can take long to write, so the number is taken afterwards.
+    number, _ = _current_folders(spark, path)
+    _add_change(spark, path, number + 1, folder, mode)
+    if mode == "error" and folder not in _current_folders(spark, path)[1]:
+        raise FileExistsError(f"another run stored a table at {path}")
     return read_version(spark, path, df.schema)
 
 
+def _add_change(spark: SparkSession, path: str, number: int, folder: str, mode: str) -> None:
+    """One file in a folder of its own: jobs that commit to one folder at once would remove each other's staged files."""
+    change = spark.createDataFrame([(number, [folder], mode)], "number long, folders array<string>, mode string")
+    change.coalesce(1).write.parquet(f"{path}/versions/{folder}")
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str | list) -> None:
     """Replace only the partitions present in `df`; other partitions of the table stay.
 
