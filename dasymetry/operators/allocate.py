@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dasymetry.config import DEFAULT_CONFIG, LEVEL_LENGTHS, MeasureConfig
 from dasymetry.functions.columns import prefix, safe_div, strict_sum
+from dasymetry.operators.reshape import pivot_zone_facts
 from dasymetry.session import shared_dir, spread_over_cores
 from dasymetry.sources.facts import filter_facts
 
@@ -197,6 +198,33 @@ def parcel_estimates(parcels: DataFrame, facts: DataFrame, level: str,
                     (F.col("weight") * F.col("value")).alias("value")))
 
 
+def pivot_measures(parcels: DataFrame, facts: DataFrame, level: str = "bg",
+                   config: MeasureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Parcel estimates of a level as one `<measure>_<year>` column per configured pair.
+
+    Facts are pivoted once for each zone and each parcel multiplies the one
+    wide row of its zone, so there is never a row for a parcel and a measure.
+    Repeated facts of a cell add up, and so do repeated rows of a parcel and
+    block. A NULL among them makes the cell NULL; a cell without facts reads
+    0. Parcels whose zone has no selected fact are left out.
+    """
+    measures = config.measures(level)
+    n = LEVEL_LENGTHS[level]
+    totals, fits = zone_totals_for_join(parcels, {level: n})
+    weights = _level_weights(parcels.select("parcel_id", "block_geoid", "units"), n, totals, fits).groupBy(
+        "parcel_id", "block_geoid", "zone").agg(strict_sum("weight").alias("weight"))
+    selected = filter_facts(facts, level, config).select(F.col("geoid").alias("zone"), "year", "measure", "value")
+    zones, zones_fit = stored_with_bound(pivot_zone_facts(selected, measures), MAX_BROADCAST_FACTS // 100)
+    if zones_fit:
+        joined = weights.join(F.broadcast(zones), "zone")
+    else:
+        joined = salted_join(weights, zones, ["zone"], hot_zone_salts(totals.select("zone", "n_rows"), ["zone"]),
+                             ["parcel_id", "block_geoid"])
+    names = [f"{m}_{y}" for m, years in measures.items() for y in years]
+    return joined.select("parcel_id", "block_geoid", *(
+        F.when(F.col(f"{k}_n").isNull(), F.lit(0.0)).otherwise(F.col("weight") * F.col(f"{k}_sum")).alias(k) for k in names))
+
+
 def parcels_with_facts(parcels: DataFrame, facts: DataFrame, level: str,
                        config: MeasureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct ids of the parcels that have estimates at a level: those whose zone has a selected fact."""

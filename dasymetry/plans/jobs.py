@@ -154,7 +154,7 @@ def combine_levels(spark: SparkSession, base: str) -> DataFrame:
 
 def pivot_measures(spark: SparkSession, base: str) -> DataFrame:
     """Block-group parcel estimates as one row per parcel and block, one `<measure>_<year>` column per cell."""
-    return R.pivot_measures(parcel_estimates_block_group(spark, base), DEFAULT_CONFIG.bg_measures)
+    return A.pivot_measures(_t(spark, base, "parcels"), _t(spark, base, "bg_facts"))
 
 
 def attach_geometry(spark: SparkSession, base: str) -> DataFrame:

@@ -53,25 +53,45 @@ def published_rows_current(spark: SparkSession, base: str) -> DataFrame:
     return U.published_rows_current(_uploads(spark, base))
 
 
+def _file_name(uploads: DataFrame, dataset_doi: str | None, file_name: str | None) -> tuple[str, str]:
+    """The named file, or without a name the first current file that can be read."""
+    if dataset_doi is not None and file_name is not None:
+        return dataset_doi, file_name
+    first = U.first_readable_file(uploads)
+    if first is None:
+        raise FileNotFoundError("no current file can be read")
+    return first
+
+
+def dataset_citation(spark: SparkSession, base: str, dataset_doi: str) -> str | None:
+    """The citation of a dataset as JSON, from its highest version that can be read; None if it has none."""
+    documents = read_table(spark, base, "dataset_metadata").where(F.col("dataset_doi") == dataset_doi)
+    latest = M.latest_readable(M.parse_documents(documents)).select("citation_json").first()
+    return latest and latest["citation_json"]
+
+
 def get_data_file(spark: SparkSession, base: str, dataset_doi: str | None = None, file_name: str | None = None,
                   out: str | None = None) -> DataFrame:
-    """Typed rows of one published file; its dataset's citation is stored beside them as JSON.
+    """Typed rows of one published file; the citation of its dataset is stored beside them as JSON.
 
-    Without a name, the first current file that can be read is fetched.
+    Without a name, the first current file that can be read is fetched. The
+    citation goes to `<out>/citation`, by default in a new folder of the job.
+    `data_file_with_citation` returns it instead.
     """
-    up = _uploads(spark, base)
-    if dataset_doi is None or file_name is None:
-        first = U.first_readable_file(up)
-        if first is None:
-            raise FileNotFoundError("no current file can be read")
-        dataset_doi, file_name = first
-    rows = U.data_file(up, dataset_doi, file_name)
-    documents = read_table(spark, base, "dataset_metadata").where(F.col("dataset_doi") == dataset_doi)
-    M.latest_readable(M.parse_documents(documents)).where("citation_json is not null").select(
-        "citation_json").write.text(f"{out or job_dir(spark, 'data_file')}/citation")
+    rows, citation = data_file_with_citation(spark, base, dataset_doi, file_name)
+    found = [] if citation is None else [(citation,)]
+    spark.createDataFrame(found, "citation_json string").coalesce(1).write.text(f"{out or job_dir(spark, 'data_file')}/citation")
     return rows
 
 
+def data_file_with_citation(spark: SparkSession, base: str, dataset_doi: str | None = None,
+                            file_name: str | None = None) -> tuple[DataFrame, str | None]:
+    """Typed rows of one published file, and the citation of its dataset as JSON (None if there is none)."""
+    uploads = _uploads(spark, base)
+    dataset_doi, file_name = _file_name(uploads, dataset_doi, file_name)
+    return U.data_file(uploads, dataset_doi, file_name), dataset_citation(spark, base, dataset_doi)
+
+
 def published_file_changes(spark: SparkSession, base: str) -> DataFrame:
     """Records added to, removed from or altered in each published file since its previous upload."""
     up = U.distinct_uploads(_uploads(spark, base))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from dasymetry.config import DEFAULT_CONFIG
+from dasymetry.operators import allocate
 from dasymetry.plans import jobs
 from tests.conftest import data_dir
 
@@ -16,9 +17,13 @@ def _same(a, b):
     return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_pivot_equals_cell_sums_and_round_trips(spark, sf):
+@pytest.mark.parametrize("sf, most", [("sf0.001", None), ("odd", None), ("filled", None), ("filled", 0)])
+def test_pivot_equals_cell_sums_and_round_trips(spark, monkeypatch, sf, most):
     base = data_dir(sf)
+    if most is not None:  # zones are joined by a shuffle, hot ones salted
+        for bound in ("MAX_BROADCAST_ZONES", "MAX_BROADCAST_FACTS"):
+            monkeypatch.setattr(allocate, bound, most)
+        monkeypatch.setattr(allocate, "ZONE_ROWS_PER_TASK", 20)
     long = jobs.parcel_estimates_block_group(spark, base).collect()
     cells = defaultdict(list)
     for r in long:
@@ -43,16 +48,16 @@ def test_attach_geometry_is_an_id_join(spark):
     import pyarrow.parquet as pq
 
     base = data_dir("odd")
-    outlines = Counter()
-    for pid, wkt in {(r["parcel_id"], r["geom_wkt"]) for r in
-                     pq.read_table(f"{base}/parcels.parquet", columns=["parcel_id", "geom_wkt"]).to_pylist()}:
-        outlines[pid] += 1
+    shapes = {(r["parcel_id"], r["geom_wkt"]) for r in
+              pq.read_table(f"{base}/parcels.parquet", columns=["parcel_id", "geom_wkt"]).to_pylist()}
+    outlines = Counter(pid for pid, _ in shapes)
     wide_ids = Counter(r.parcel_id for r in jobs.pivot_measures(spark, base).select("parcel_id").collect())
-    want = sum(n * outlines[pid] for pid, n in wide_ids.items())
-    assert jobs.attach_geometry(spark, base).count() == want
+    rows = jobs.attach_geometry(spark, base).collect()
+    assert len(rows) == sum(n * outlines[pid] for pid, n in wide_ids.items())
+    assert {(r.parcel_id, r.geom_wkt) for r in rows} == {(pid, wkt) for pid, wkt in shapes if pid in wide_ids}
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.001", "odd", "filled"])
 def test_profile_holds_the_long_estimate(spark, sf):
     base = data_dir(sf)
     long = {(r.region_name, f"{r.measure}_{r.year}"): r.value
