@@ -157,16 +157,16 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """`docs` with size (words), source_size, target (words of its source) and copies (0 to MAX_COPIES).
 
     NULL texts have no words; NULL is a source of its own. Draws depend on
-    doc_id alone, so reruns agree and repeated ids get the same copies. The
-    driver holds one row for each source. Columns named like the results are
-    replaced.
+    doc_id and text, so reruns agree and repeated rows get the same copies.
+    Very long texts are only counted. The driver holds one row for each
+    source. Columns named like the results are replaced; others keep any name.
     """
-    named = docs.drop("size", "source_size", "target", "copies")
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)
-    sized = named.withColumns({"size": word_count("text"), "draw": draw})
-    sizes = stored(sized.select(F.col("source").cast("string"), "size", "draw"), "mix-documents")
+    named = [F.col(f"`{c}`") for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)
+    sized = docs.select(F.struct(*named).alias("doc"), F.col("source").cast("string").alias("source"),
+                        word_count("text").alias("size"), draw.alias("draw"))
+    sizes = stored(sized.select("source", "size", "draw"), "mix-documents")
     sources = [Source(**r.asDict()) for r in source_targets(sizes, weights).collect()]
     _tilt(sizes, sources)
     _round(sizes, sources)
-    columns = [F.col(f"`{c}`") for c in named.columns]
-    return _with_sources(sized, sources).select(*columns, "size", "source_size", "target", _copies(_unrounded()).alias("copies"))
+    return _with_sources(sized, sources).select("doc.*", "size", "source_size", "target", _copies(_unrounded()).alias("copies"))

@@ -36,5 +36,16 @@ def test_sources_reach_their_targets(spark):
         (r["doc_id"], r["copies"]) for r in got)
 
 
+def test_extra_columns_keep_their_values_and_rows_of_one_id_reach_the_targets(spark):
+    extra = ("mean", "low", "tilt", "full", "step", "shifts", "draw", "doc", "_source", "a.b")
+    rows = [(7, prose(i, 10), "en", "ab"[i % 2], 1) for i in range(1000)]
+    d = spark.createDataFrame(rows, SCHEMA).selectExpr("*", *(f"'{name}' AS `{name}`" for name in extra))
+    got = mixing.mix(d).collect()
+    assert all(r[name] == name for r in got for name in extra)
+    for source in "ab":
+        own = [r for r in got if r["source"] == source]
+        assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= 0.01 * own[0]["target"] + 1
+
+
 def test_no_documents(spark):
     assert mixing.mix(spark.createDataFrame([], SCHEMA)).collect() == []
