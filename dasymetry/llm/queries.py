@@ -66,10 +66,9 @@ def token_id_files(spark: SparkSession, base: str, tokenizer: str | None = None)
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokens = stored(token_files.token_ids(documents(spark, base, "doc_id", "text"), tokenizer, end_id=2), "token-ids")
-    codes = token_files.codebook(tokens)
     path = job_dir(spark, "token-files")
-    token_files.write_blocks(tokens, codes, path)
-    return token_files.read_blocks(spark, path, codes).select(
+    token_files.write_blocks(tokens, token_files.codebook(tokens), path)
+    return token_files.read_blocks(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

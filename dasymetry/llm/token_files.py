@@ -33,6 +33,8 @@ _SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
 
 BLOCKS = ("part int, block int, first_id long, doc_ids array<long>, n_ids array<long>, "
           "codes binary, offsets binary")
+#: Canonical codes follow from their lengths.
+CODES = "id long, length long"
 
 
 class _ByteMarks(dict):
@@ -235,7 +237,9 @@ def codebook(tokens: DataFrame) -> Codebook:
 
 
 def write_blocks(tokens: DataFrame, codes: Codebook, path: str) -> None:
-    """Write ids as blocks in ascending order of doc_id; equal doc_ids follow in order of their ids.
+    """Write ids as blocks in ascending order of doc_id, and beside them the length of each id's code.
+
+    Equal doc_ids follow in order of their ids.
 
     `part` numbers the written parts in that order, and `first_id` counts the
     ids before a block within its part.
@@ -273,13 +277,16 @@ def write_blocks(tokens: DataFrame, codes: Codebook, path: str) -> None:
     order = ["doc_id", F.xxhash64("ids")]
     rows = tokens.select("doc_id", "n_ids", "ids")
     rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, BLOCKS).write.option(
-        "compression", "uncompressed").parquet(path)
+        "compression", "uncompressed").parquet(f"{path}/blocks")
+    lengths = pa.table({"id": codes.ids.astype(np.int64), "length": codes.lengths.astype(np.int64)})
+    tokens.sparkSession.createDataFrame(lengths, CODES).coalesce(1).write.parquet(f"{path}/codes")
 
 
-def read_blocks(spark: SparkSession, path: str, codes: Codebook) -> DataFrame:
+def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids) of every document in the files; `start` counts the ids of all before it."""
     ship_package(spark)
-    book = spark.sparkContext.broadcast(codes)
+    lengths = spark.read.schema(CODES).parquet(f"{path}/codes").toArrow()
+    book = spark.sparkContext.broadcast(Codebook(lengths["id"].to_numpy(), lengths["length"].to_numpy()))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -293,7 +300,7 @@ def read_blocks(spark: SparkSession, path: str, codes: Codebook) -> DataFrame:
                     "start": pa.array(starts + x["first_id"], pa.int64()), "n_tokens": pa.array(x["n_ids"], pa.int64()),
                     "ids": pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())})
 
-    blocks = spark.read.schema(BLOCKS).parquet(path)
+    blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
     parts = blocks.groupBy("part").agg(F.sum(F.aggregate("n_ids", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     decoded = blocks.mapInArrow(unpack, "part int, doc_id long, start long, n_tokens long, ids binary")
