@@ -23,3 +23,10 @@ def test_documents_without_any_language_label_are_kept(spark, tmp_path):
     rows = docs(spark, [prose(1, 30), "été", "12 34", "", None], lang=None)
     kept = corpus_pipeline.with_language(spark, rows, str(tmp_path))
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
+
+
+def test_ids_can_be_text(spark, tmp_path):
+    rows = docs(spark, [prose(1, 30), prose(1, 30), prose(2, 30), None]).selectExpr(
+        "if(doc_id = 2, NULL, 'page-' || doc_id) AS doc_id", "text", "lang", "source", "n_chars")
+    kept = corpus_pipeline.without_near_duplicates(spark, rows, str(tmp_path))
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["None", "page-0", "page-3"]
