@@ -34,7 +34,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) ->
     Documents without an id come after all others. Rows that share an id are
     told apart by their text, and repeated rows leave one.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+    none = F.lit("0").cast(docs.schema["doc_id"].dataType)  # ids can be numbers or text
+    key = F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", none).alias("id"),
                    F.xxhash64("text").alias("text"))
     keyed = docs.withColumn("_key", key)
     groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle=3, max_bits=2)
