@@ -250,8 +250,8 @@ def _placed(sums: DataFrame, joint: np.ndarray) -> DataFrame:
         table[of_row, flat.field("cell").to_numpy()] = flat.field("n").to_numpy()
         return pa.array((table @ gains).argmax(axis=1), pa.int32())
 
-    # Dealt out by word once, rows meet for both sums.
-    cells = sums.groupBy("word", "cell").agg(F.sum("n").alias("n")).groupBy("word").agg(
+    # Dealt out by word, rows are in place for both groupings.
+    cells = sums.repartition("word").groupBy("word", "cell").agg(F.sum("n").alias("n")).groupBy("word").agg(
         F.collect_list(F.struct("cell", "n")).alias("cells"))
     return cells.select("word", best("cells").alias("class"), "cells")
 
