@@ -167,8 +167,9 @@ def join_zone_facts(parcels: DataFrame, facts: DataFrame, level: str = "bg",
     The pairing multiplies each parcel row by the facts of its zone (about 80
     at block-group level), so the weighted rows are first spread over all
     cores when the scan left them on fewer tasks. The selected facts are
-    broadcast within MAX_BROADCAST_FACTS rows; beyond that the join shuffles
-    on the zone with hot zones salted.
+    broadcast within MAX_BROADCAST_FACTS rows. Beyond that the join shuffles
+    on the zone with hot zones salted; each parcel row then meets one row with
+    the list of its zone's facts, and the pairs are made from the joined row.
     """
     n = LEVEL_LENGTHS[level]
     totals, fits = zone_totals_for_join(parcels, {level: n})
@@ -179,8 +180,9 @@ def join_zone_facts(parcels: DataFrame, facts: DataFrame, level: str = "bg",
     if facts_fit:
         joined = weights.join(F.broadcast(sel), "zone", "inner")
     else:
-        joined = salted_join(weights, sel, ["zone"], hot_zone_salts(totals.select("zone", "n_rows"), ["zone"]),
-                             ["parcel_id", "block_geoid"])
+        lists = sel.groupBy("zone").agg(F.collect_list(F.struct("year", "measure", "value")).alias("facts"))
+        joined = salted_join(weights, lists, ["zone"], hot_zone_salts(totals.select("zone", "n_rows"), ["zone"]),
+                             ["parcel_id", "block_geoid"]).select("parcel_id", "block_geoid", "zone", "weight", F.inline("facts"))
     return joined.select("parcel_id", "block_geoid", "zone", "weight", "year", "measure", "value")
 
 

@@ -2,7 +2,10 @@
 
 from itertools import takewhile
 
+from dasymetry.operators import allocate
 from dasymetry.operators.reshape import unpivot_measures
+from dasymetry.plans import jobs
+from tests.conftest import data_dir
 
 
 def plan(df):
@@ -15,6 +18,13 @@ def below(nodes, k):
     return [text for _, text in takewhile(lambda node: node[0] > nodes[k][0], nodes[k + 1:])]
 
 
+def test_a_shuffled_parcel_meets_one_row_of_facts(spark, monkeypatch):
+    monkeypatch.setattr(allocate, "MAX_BROADCAST_FACTS", 0)
+    nodes = plan(jobs.join_zone_facts(spark, data_dir("odd")))
+    pairs = next(k for k, (_, text) in enumerate(nodes) if "Generate inline" in text)
+    assert any("Join Inner" in text for text in below(nodes, pairs))
+
+
 def test_column_names_are_not_split_again_for_every_row(spark):
     wide = spark.createDataFrame([("p", "b", 1.5, None)], "parcel_id string, block_geoid string, pop_total_2019 double, pop_20_64_2013 double")
     long = unpivot_measures(wide)
