@@ -161,7 +161,7 @@ def _level_weights(parcels: DataFrame, n: int, totals: DataFrame, fits: bool) ->
 
 
 def join_zone_facts(parcels: DataFrame, facts: DataFrame, level: str = "bg",
-                    config: MeasureConfig = DEFAULT_CONFIG) -> DataFrame:
+                    config: MeasureConfig = DEFAULT_CONFIG, ids: DataFrame | None = None) -> DataFrame:
     """Every weighted parcel row paired with every selected fact of its zone (many to many).
 
     The pairing multiplies each parcel row by the facts of its zone (about 80
@@ -170,10 +170,13 @@ def join_zone_facts(parcels: DataFrame, facts: DataFrame, level: str = "bg",
     broadcast within MAX_BROADCAST_FACTS rows. Beyond that the join shuffles
     on the zone with hot zones salted; each parcel row then meets one row with
     the list of its zone's facts, and the pairs are made from the joined row.
+    With `ids` (distinct parcel_id), only these parcels are paired; weights
+    still follow from all parcel rows.
     """
     n = LEVEL_LENGTHS[level]
     totals, fits = zone_totals_for_join(parcels, {level: n})
-    rows = spread_over_cores(parcels.select("parcel_id", "block_geoid", "units"))
+    rows = parcels.select("parcel_id", "block_geoid", "units")
+    rows = spread_over_cores(rows) if ids is None else rows.join(ids, "parcel_id", "left_semi")
     weights = _level_weights(rows, n, totals, fits)
     sel = filter_facts(facts, level, config).select(F.col("geoid").alias("zone"), "year", "measure", "value")
     sel, facts_fit = stored_with_bound(sel, MAX_BROADCAST_FACTS)
@@ -193,9 +196,9 @@ def apportion_value(zone_facts: DataFrame) -> DataFrame:
 
 
 def parcel_estimates(parcels: DataFrame, facts: DataFrame, level: str,
-                     config: MeasureConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Facts of one level spread onto parcel rows: value = weight * fact value."""
-    return (join_zone_facts(parcels, facts, level, config)
+                     config: MeasureConfig = DEFAULT_CONFIG, ids: DataFrame | None = None) -> DataFrame:
+    """Facts of one level spread onto parcel rows, or onto those of `ids`: value = weight * fact value."""
+    return (join_zone_facts(parcels, facts, level, config, ids)
             .select("parcel_id", "block_geoid", "zone", "year", "measure", "weight",
                     (F.col("weight") * F.col("value")).alias("value")))
 
@@ -236,13 +239,16 @@ def parcels_with_facts(parcels: DataFrame, facts: DataFrame, level: str,
             .join(zones, "zone", "left_semi").select("parcel_id").distinct())
 
 
-def combine_levels(bg_estimates: DataFrame, tract_estimates: DataFrame, bg_ids: DataFrame,
-                   tract_ids: DataFrame) -> DataFrame:
+def combine_levels(parcels: DataFrame, bg_facts: DataFrame, tract_facts: DataFrame,
+                   config: MeasureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Parcel estimates of both levels, kept only for parcel ids present at both levels.
 
-    The ids of each level come from `parcels_with_facts`, so the estimates are computed once.
+    Parcels are picked before they meet their facts, so what is shuffled by
+    id are parcel rows and never the many estimates made from them.
     """
     cols = ["level", "parcel_id", "block_geoid", "year", "measure", "value"]
-    bg = bg_estimates.join(tract_ids, "parcel_id", "left_semi").withColumn("level", F.lit("bg")).select(cols)
-    tract = tract_estimates.join(bg_ids, "parcel_id", "left_semi").withColumn("level", F.lit("tract")).select(cols)
+    bg_ids = parcels_with_facts(parcels, bg_facts, "bg", config)
+    tract_ids = parcels_with_facts(parcels, tract_facts, "tract", config)
+    bg = parcel_estimates(parcels, bg_facts, "bg", config, tract_ids).withColumn("level", F.lit("bg")).select(cols)
+    tract = parcel_estimates(parcels, tract_facts, "tract", config, bg_ids).withColumn("level", F.lit("tract")).select(cols)
     return bg.unionByName(tract)

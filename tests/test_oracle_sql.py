@@ -60,7 +60,7 @@ def test_keyed_streams_match_sql(spark, name, sf):
 
 
 @pytest.mark.parametrize("name", ["join_zone_totals", "unit_share", "parcel_estimates_block_group",
-                                  "parcel_estimates_tract", "join_zone_facts"])
+                                  "parcel_estimates_tract", "join_zone_facts", "combine_levels"])
 def test_shuffled_and_salted_zone_joins_match_sql(spark, monkeypatch, name):
     from dasymetry.operators import allocate
 
