@@ -33,7 +33,8 @@ FREQUENT, FIRST, CLASSES, ROUNDS = 250_000, 800, 48, 3
 #: Added to every count.
 ADDED = 0.1
 #: Id of the end of a text, id of all words beyond the frequent ones, and pairs of ids in one stored row.
-END, OTHER, CHUNK = 0, -1, 1024
+#: Tasks take thousands of rows at once, so short rows keep their memory small.
+END, OTHER, CHUNK = 0, -1, 64
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def word_ids(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
             for text in batch["text"].cast(pa.binary()):
                 for words in word_lists((text.as_py() or b"").lower()):
                     seen += map(ids.__getitem__, words)
-                    if len(seen) > 1000 * CHUNK:
+                    if len(seen) > 4000 * CHUNK:
                         yield rows(seen, ids.others)
                         seen, ids.others = seen[-1:], []
                 seen.append(END)

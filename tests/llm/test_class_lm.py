@@ -91,3 +91,9 @@ def test_words_beyond_the_frequent_ones_join_the_class_of_their_kind(spark, monk
     kinds = Counter((r["word"][:8], r["class"]) for r in others.collect() if r["word"].startswith(b"rare"))
     top = {kind: max((n, c) for (k, c), n in kinds.items() if k == kind) for kind in (b"rarenoun", b"rareverb")}
     assert top[b"rarenoun"][0] >= 36 and top[b"rareverb"][0] >= 36 and top[b"rarenoun"][1] != top[b"rareverb"][1]
+
+
+def test_tasks_take_texts_in_small_batches(spark):
+    vocab = class_lm.Vocabulary([b"a", b"b"], np.array([1, 5000, 5000]), 10_001, 3)
+    longest = max(len(r["ids"]) for r in class_lm.word_ids(docs(spark, ["a b " * 5000]), vocab).collect())
+    assert 10_000 * longest * 4 < 4 << 20  # bytes of the 10,000 rows that Spark hands to a task at once
