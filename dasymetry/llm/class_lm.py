@@ -16,16 +16,16 @@ of them is then a join on the word alone, without its neighbours' classes.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dasymetry.llm.text import stored, word_lists
+from dasymetry.llm.text import lower_words, stored
 from dasymetry.session import ship_package
 
 #: Words whose classes every task holds, words that make the first classes, classes, and rounds over all frequent words.
@@ -35,6 +35,8 @@ ADDED = 0.1
 #: Id of the end of a text, id of all words beyond the frequent ones, and pairs of ids in one stored row.
 #: Tasks take thousands of rows at once, so short rows keep their memory small.
 END, OTHER, CHUNK = 0, -1, 64
+#: Frequent words whose neighbours are summed together.
+PART = 256
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -43,26 +45,20 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n: Counter = Counter()
-            for text in batch["text"].cast(pa.binary()):
-                for words in word_lists((text.as_py() or b"").lower()):
-                    n.update(words)
-            yield pa.record_batch({"word": pa.array(list(n), pa.binary()), "n": pa.array(list(n.values()), pa.int64())})
+            for words in lower_words(batch["text"], 1 << 23):
+                found = words.flatten().value_counts()
+                yield pa.record_batch({"word": found.field("values"), "n": found.field("counts")})
 
     return docs.select(F.col("text").cast("string")).mapInArrow(count, "word binary, n long").groupBy("word").agg(
         F.sum("n").alias("n"))
 
 
-class Ids(dict):
-    """Id of each frequent word; other words get OTHER and are noted in `others`."""
-
-    def __init__(self, words: list[bytes]):
-        super().__init__((w, k) for k, w in enumerate(words, END + 1))
-        self.others: list[bytes] = []
-
-    def __missing__(self, word: bytes) -> int:
-        self.others.append(word)
-        return OTHER
+def text_ids(words: pa.ListArray, frequent: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Ids of the words of all texts, an END after each text, and the words that got OTHER."""
+    flat = words.flatten()
+    place = pc.index_in(flat, value_set=frequent)
+    ids = place.fill_null(OTHER - END - 1).to_numpy() + np.int32(END + 1)
+    return np.insert(ids, words.offsets.to_numpy()[1:], END), flat.filter(place.is_null())
 
 
 @dataclass
@@ -95,32 +91,25 @@ def word_ids(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     """All texts as (ids, others), an END after each text.
 
     A row starts with the last id of the row before, so every two neighbours
-    stand in exactly one row. `others` are the words of all later OTHERs.
+    stand in exactly one row. `others` are the words of all its OTHERs.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocab.words)
 
-    def rows(seen: list[int], others: list[bytes]) -> pa.RecordBatch:
-        ids = np.array(seen, np.int32)
-        starts = range(0, len(ids) - 1, CHUNK)
-        parts = [ids[s:s + CHUNK + 1] for s in starts]
-        ends = np.cumsum([0, *map(len, parts)])
-        rare = np.cumsum([0, *((p[1:] == OTHER).sum() for p in parts)])
-        values = np.concatenate(parts) if parts else ids[:0]
-        return pa.record_batch({
-            "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
-            "others": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(others, pa.binary()))})
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, seen = Ids(shared.value), [END]
+        frequent = pa.array(shared.value, pa.binary())
         for batch in batches:
-            for text in batch["text"].cast(pa.binary()):
-                for words in word_lists((text.as_py() or b"").lower()):
-                    seen += map(ids.__getitem__, words)
-                    if len(seen) > 4000 * CHUNK:
-                        yield rows(seen, ids.others)
-                        seen, ids.others = seen[-1:], []
-                seen.append(END)
-        yield rows(seen, ids.others)
+            for words in lower_words(batch["text"]):
+                ids, others = text_ids(words, frequent)
+                ids = np.concatenate([np.array([END], np.int32), ids])
+                again = np.arange(CHUNK, len(ids) - 1, CHUNK)
+                place = np.insert(np.arange(len(ids)), again, again)
+                starts = np.append(np.arange(0, len(place), CHUNK + 1), len(place))
+                rare = ids[place] == OTHER
+                yield pa.record_batch({
+                    "ids": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids[place])),
+                    "others": pa.ListArray.from_arrays(
+                        pa.array(np.append(0, np.cumsum(rare))[starts], pa.int32()),
+                        others.take(pa.array((np.cumsum(ids == OTHER) - 1)[place[rare]])))})
 
     return docs.select(F.col("text").cast("string")).mapInArrow(encode, "ids array<int>, others array<binary>")
 
@@ -196,65 +185,97 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, rounds: int =
     return of
 
 
-def _sums_of_frequent(ids: DataFrame, of: np.ndarray) -> DataFrame:
-    """(word, cell, n): how often each class stands after (first cells) and before (last cells) each frequent word."""
-    shared, side = ids.sparkSession.sparkContext.broadcast(of), CLASSES + 1
+def _gains(joint: np.ndarray) -> np.ndarray:
+    """What each class gains by a word, for each class after it (first rows) and before it, given the classes' transitions."""
+    before, after = joint.sum(axis=1), joint.sum(axis=0)
+    n = joint.sum() + 1
+    ahead = np.log((joint + (after + ADDED) / n) / (before[:, None] + 1))
+    behind = np.log((joint + (before[:, None] + ADDED) / n) / (after + 1))
+    return np.concatenate([ahead[:CLASSES].T, behind[:, :CLASSES]])
+
+
+def _sums_of_frequent(ids: DataFrame, of: np.ndarray, moving: np.ndarray) -> DataFrame:
+    """(part, cells, n): how often each class stands after and before each of the `moving` ids.
+
+    The ids are dealt out over the parts by turns, so that every part has its
+    share of the most frequent words. Each task gives one row for each part.
+    """
+    side, parts = CLASSES + 1, -(-len(moving) // PART)
+    order = np.arange(len(moving))
+    place = np.full(len(of), -1)
+    place[moving] = order % parts * PART + order // parts
+    shared = ids.sparkSession.sparkContext.broadcast((of, place))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = shared.value
-        total = np.zeros((len(classes) - 1) * 2 * side, np.int32)
+        classes, place = shared.value
+        total = np.zeros(parts * PART * 2 * side, np.int32)
         for batch in batches:
             before, after = neighbours(batch["ids"])
-            for word, cell in ((before, classes[after]), (after, side + classes[before])):
-                np.add.at(total, (word * (2 * side) + cell)[word != OTHER], 1)
+            for word, cell in ((place[before], classes[after]), (place[after], side + classes[before])):
+                counted = word >= 0
+                np.add.at(total, word[counted] * (2 * side) + cell[counted], 1)
         seen = np.flatnonzero(total)
-        for k in range(0, len(seen), 1 << 18):
-            some = seen[k:k + (1 << 18)]
-            yield pa.record_batch({"word": pa.array(some // (2 * side), pa.int32()), "cell": pa.array(some % (2 * side), pa.int32()),
-                                   "n": pa.array(total[some], pa.int64())})
+        starts = pa.array(np.searchsorted(seen, np.arange(parts + 1) * (PART * 2 * side)), pa.int32())
+        rows = pa.record_batch({
+            "part": pa.array(np.arange(parts), pa.int32()),
+            "cells": pa.ListArray.from_arrays(starts, pa.array(seen % (PART * 2 * side), pa.int32())),
+            "n": pa.ListArray.from_arrays(starts, pa.array(total[seen]))})
+        for k in range(0, parts, 64):
+            yield rows.slice(k, 64)
 
-    return ids.select("ids").mapInArrow(count, "word int, cell int, n long")
+    return ids.select("ids").mapInArrow(count, "part int, cells array<int>, n array<int>")
 
 
-def _sums_of_others(ids: DataFrame, of: np.ndarray) -> DataFrame:
-    """The same for all words beyond the frequent ones."""
-    shared, side = ids.sparkSession.sparkContext.broadcast(of), CLASSES + 1
+def _place_frequent(ids: DataFrame, of: np.ndarray, moving: np.ndarray) -> np.ndarray:
+    """The class in which the neighbours of each of the `moving` ids are most likely."""
+    parts = -(-len(moving) // PART)
+    shared = ids.sparkSession.sparkContext.broadcast(_gains(transitions(ids, of)))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gains = shared.value
+        total = np.zeros(PART * len(gains))
         for batch in batches:
-            before, after = neighbours(batch["ids"])
-            words, here = batch["others"].flatten(), np.flatnonzero(after == OTHER)
-            # The word after stands in the next pair, unless the row ends.
-            follows = here[(here + 1 < len(after))]
-            follows = follows[before[follows + 1] == OTHER]
-            place = np.searchsorted(here, follows)
-            cells = np.concatenate([side + shared.value[before[here]], shared.value[after[follows + 1]]])
-            yield pa.record_batch({"word": pa.concat_arrays([words, words.take(pa.array(place))]),
-                                   "cell": pa.array(cells, pa.int32()), "n": pa.array(np.ones(len(cells), np.int64))})
+            total += np.bincount(batch["cells"].flatten(), batch["n"].flatten(), len(total))
+        yield pa.record_batch({"word": pa.array(batch["part"][0].as_py() + parts * np.arange(PART), pa.int32()),
+                               "class": pa.array((total.reshape(PART, -1) @ gains).argmax(axis=1), pa.int32())})
 
-    return ids.mapInArrow(count, "word binary, cell int, n long")
+    found = _sums_of_frequent(ids, of, moving).groupBy("part").applyInArrow(best, "word int, class int").where(
+        F.col("word") < len(moving)).toArrow()
+    out = np.zeros(len(moving), np.int64)
+    out[found["word"].to_numpy()] = found["class"].to_numpy()
+    return out
 
 
-def _placed(sums: DataFrame, joint: np.ndarray) -> DataFrame:
-    """(word, class, cells): the class in which each word's neighbours are most likely, given the classes' transitions."""
-    before, after = joint.sum(axis=1), joint.sum(axis=0)
-    n = joint.sum() + 1
-    ahead = np.log((joint + (after + ADDED) / n) / (before[:, None] + 1))
-    behind = np.log((joint + (before[:, None] + ADDED) / n) / (after + 1))
-    shared = sums.sparkSession.sparkContext.broadcast(np.concatenate([ahead[:CLASSES].T, behind[:, :CLASSES]]))
+def _place_others(ids: DataFrame, of: np.ndarray, joint: np.ndarray) -> DataFrame:
+    """(word, class, before) of all words beyond the frequent ones; `before` has the class before each occurrence."""
+    shared = ids.sparkSession.sparkContext.broadcast((of, _gains(joint)))
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat, starts = batch["ids"].flatten().to_numpy(), batch["ids"].offsets.to_numpy()
+            classes, first, last = shared.value[0][flat], np.zeros(len(flat), bool), np.zeros(len(flat), bool)
+            first[starts[:-1] - starts[0]] = last[starts[1:] - starts[0] - 1] = True
+            here = flat == OTHER
+            # The first id of a row has the id before it in another row, the last one the id after it.
+            yield pa.record_batch({
+                "word": batch["others"].flatten(),
+                "before": pa.array(np.roll(classes, 1)[here], pa.int32(), mask=first[here]),
+                "after": pa.array(np.roll(classes, -1)[here], pa.int32(), mask=last[here])})
 
     @F.arrow_udf("int")
-    def best(cells: pa.Array) -> pa.Array:
-        gains, flat = shared.value, cells.flatten()
-        table = np.zeros((len(cells), len(gains)))
-        of_row = np.repeat(np.arange(len(cells)), np.diff(cells.offsets.to_numpy()))
-        table[of_row, flat.field("cell").to_numpy()] = flat.field("n").to_numpy()
-        return pa.array((table @ gains).argmax(axis=1), pa.int32())
+    def best(before: pa.Array, after: pa.Array) -> pa.Array:
+        gains, side = shared.value[1], CLASSES + 1
+        total = np.zeros((len(before), 2 * side))
+        for cells, first in ((after, 0), (before, side)):
+            row = np.repeat(np.arange(len(cells)), np.diff(cells.offsets.to_numpy()))
+            np.add.at(total, (row, first + cells.flatten().to_numpy()), 1)
+        return pa.array((total @ gains).argmax(axis=1), pa.int32())
 
-    # Dealt out by word, rows are in place for both groupings.
-    cells = sums.repartition("word").groupBy("word", "cell").agg(F.sum("n").alias("n")).groupBy("word").agg(
-        F.collect_list(F.struct("cell", "n")).alias("cells"))
-    return cells.select("word", best("cells").alias("class"), "cells")
+    # Each of these words is at most about one token in FREQUENT, so lists are short; most rows have no equal to merge with
+    # before the shuffle.
+    lists = ids.mapInArrow(met, "word binary, before int, after int").repartition("word").groupBy("word").agg(
+        F.collect_list("before").alias("before"), F.collect_list("after").alias("after"))
+    return lists.select("word", best("before", "after").alias("class"), "before")
 
 
 def frequent_classes(ids: DataFrame, n_ids: int) -> np.ndarray:
@@ -263,13 +284,11 @@ def frequent_classes(ids: DataFrame, n_ids: int) -> np.ndarray:
     bigrams = transitions(ids, np.minimum(np.arange(n_ids + 1), first))[:first, :first]
     of = np.full(n_ids + 1, CLASSES)
     of[:first] = exchange_classes(bigrams, CLASSES)
-    for turn in range(ROUNDS):
-        moved = _placed(_sums_of_frequent(ids, of), transitions(ids, of)).select("word", "class").toArrow()
-        word, new = moved["word"].to_numpy(), moved["class"].to_numpy()
+    rest = np.arange(first, n_ids)
+    for turn in range(ROUNDS if len(rest) else 0):
         # Neighbours that move at once can trade places forever, so placed words take turns.
-        free = (of[word] == CLASSES) | ((word % 2 == turn % 2) & (word >= first))
-        of[word[free]] = new[free]
-    of[:-1][of[:-1] == CLASSES] = 0  # only without any text
+        moving = rest[rest % 2 == turn % 2] if turn else rest
+        of[moving] = _place_frequent(ids, of, moving)
     return of
 
 
@@ -296,10 +315,9 @@ def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     ids = stored(word_ids(docs, vocab), "word-ids")
     of = frequent_classes(ids, len(vocab.counts))
     joint = transitions(ids, of)
-    side = CLASSES + 1
-    others = stored(_placed(_sums_of_others(ids, of), joint), "word-classes")
-    before = others.select("class", F.explode("cells").alias("c")).where(F.col("c.cell") >= side).groupBy(
-        "class", (F.col("c.cell") - side).alias("before")).agg(F.sum("c.n").alias("n")).collect()
+    others = stored(_place_others(ids, of, joint), "word-classes")
+    before = others.select("class", F.explode("before").alias("before")).groupBy("class", "before").agg(
+        F.count("*").alias("n")).collect()
     joint = joint[:, :CLASSES]
     for r in before:
         joint[r["before"], r["class"]] += r["n"]
@@ -310,8 +328,7 @@ def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     step = np.log10((joint + total / total.sum()) / (joint.sum(axis=1, keepdims=True) + 1))
     model = ClassModel(vocab, of, step, np.log10(vocab.counts + ADDED) - np.log10(total)[of[:-1]], np.log10(total),
                        np.log10((10 ** step / total).sum(axis=1) * ADDED))
-    n = F.aggregate(F.filter("cells", lambda c: c["cell"] >= side), F.lit(0).cast("long"), lambda a, c: a + c["n"])
-    return model, others.select("word", n.alias("n"), "class")
+    return model, others.select("word", F.size("before").cast("long").alias("n"), "class")
 
 
 def _others_step(spark, model: ClassModel) -> DataFrame:
@@ -343,22 +360,25 @@ def score(docs: DataFrame, model: ClassModel, others: DataFrame) -> DataFrame:
 
     @F.arrow_udf("struct<n_tokens:long,n_known:long,base_score:double,score:double,others:array<struct<word:binary,before:int>>>")
     def scores(texts: pa.Array) -> pa.Array:
-        m = shared.value
-        ids, logs, out = Ids(m.vocab.words), np.log10(m.vocab.counts + ADDED), []
-        for text in texts.cast(pa.binary()):
-            ids.others = []
-            parts = [np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
-                     for words in word_lists((text.as_py() or b"").lower())]
-            seen = np.concatenate([[END], *parts, [END]]).astype(np.int64)
-            before, here = m.of[seen[:-1]], seen[1:]
-            held = here != OTHER
-            known = here[held]
-            out.append({
-                "n_tokens": len(here), "n_known": len(known) - 1 + end_known,
-                "base_score": logs[known].sum() - scale * len(here),
-                "score": m.step[before[held], m.of[known]].sum() + m.word[known].sum(),
-                "others": [{"word": w, "before": k} for w, k in zip(ids.others, before[~held].tolist(), strict=True)]})
-        return pa.array(out, SCORES)
+        m, out = shared.value, [pa.array([], SCORES)]
+        frequent = pa.array(m.vocab.words, pa.binary())
+        # OTHER is the last id; what it adds to the sums comes later.
+        logs, in_class = np.append(np.log10(m.vocab.counts + ADDED), 0), np.append(m.word, 0)
+        step = np.pad(m.step, ((0, 0), (0, 1)))
+        for words in lower_words(texts):
+            ids, others = text_ids(words, frequent)
+            ends = np.flatnonzero(ids == END) + 1
+            starts = np.concatenate([[0], ends[:-1]])
+            classes, held = m.of[ids], ids != OTHER
+            before = np.concatenate([m.of[[END]], classes[:-1]])
+            n_tokens = ends - starts
+            rare = pa.StructArray.from_arrays([others, pa.array(before[~held], pa.int32())], ["word", "before"])
+            out.append(pa.StructArray.from_arrays([
+                pa.array(n_tokens), pa.array(np.add.reduceat(held, starts, dtype=np.int64) - 1 + end_known),
+                pa.array(np.add.reduceat(logs[ids], starts) - scale * n_tokens),
+                pa.array(np.add.reduceat(step[before, classes] + in_class[ids], starts)),
+                pa.ListArray.from_arrays(pa.array([0, *np.cumsum(~held)[ends - 1]], pa.int32()), rare)], fields=list(SCORES)))
+        return pa.concat_arrays(out)
 
     names = ("n_tokens", "n_known", "base_score", "score")
     keep = F.struct(F.lit(0).alias("_always"), *(c for c in docs.columns if c not in ("text", *names)))

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +44,23 @@ def word_lists(text: bytes, size: int = 1 << 22) -> Iterator[list[bytes]]:
         start = end
 
 
+def lower_words(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.ListArray]:
+    """The ASCII-lower-cased words of each text as binary values; NULL has none.
+
+    Each array covers as many texts as have about `size` bytes together, so
+    that a batch of long texts never has all its words in memory at once.
+    """
+    part = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // size
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    for start, end in pairwise([*starts, len(texts)]):
+        found = pc.ascii_split_whitespace(pc.ascii_lower(texts[start:end].fill_null("")))
+        flat = found.flatten().cast(pa.binary())
+        # White space at either end of a text leaves an empty word there.
+        real = pc.binary_length(flat).to_numpy() > 0
+        ends = np.concatenate([[0], np.cumsum(real)])[found.offsets.to_numpy() - found.offsets[0].as_py()]
+        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat.filter(pa.array(real)))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Store a small intermediate result in the shared checkpoint folder and cut its lineage."""
     shared_dir(df.sparkSession)

@@ -3,10 +3,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dasymetry.llm import class_lm
 from dasymetry.llm.queries import class_model_scores
+from dasymetry.llm.text import lower_words
 from tests.llm.helpers import docs, prose, words
 
 
@@ -97,3 +99,34 @@ def test_tasks_take_texts_in_small_batches(spark):
     vocab = class_lm.Vocabulary([b"a", b"b"], np.array([1, 5000, 5000]), 10_001, 3)
     longest = max(len(r["ids"]) for r in class_lm.word_ids(docs(spark, ["a b " * 5000]), vocab).collect())
     assert 10_000 * longest * 4 < 4 << 20  # bytes of the 10,000 rows that Spark hands to a task at once
+
+
+def test_rare_words_are_placed_by_the_word_after_them_too(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "FREQUENT", 20)
+    monkeypatch.setattr(class_lm, "CLASSES", 4)
+    monkeypatch.setattr(class_lm, "CHUNK", 1)  # every row ends after one pair of words
+    # Made-up sentences: rare words of both kinds follow the same word, and differ only in what follows them.
+    common = ["it a x a x a x", "it b y b y b y"] * 50
+    rare = [f"it left{i} x a x" if i % 2 else f"it right{i} y b y" for i in range(40)]
+    _, others = class_lm.train(docs(spark, common + rare))
+    classes = {(bytes(r["word"])[:4], r["class"]) for r in others.collect()}
+    assert len(classes) == 2 and len({c for _, c in classes}) == 2
+
+
+def test_a_task_passes_on_one_row_for_many_words(spark):
+    texts = [prose(k % 7, 200) for k in range(40)]
+    vocab = class_lm.vocabulary(class_lm.word_counts(docs(spark, texts)), len(texts))
+    ids = class_lm.word_ids(docs(spark, texts).coalesce(2), vocab)
+    n_ids = len(vocab.counts)
+    rows = class_lm._sums_of_frequent(ids, np.zeros(n_ids + 1, int), np.arange(n_ids)).collect()
+    assert len(rows) <= 2 * math.ceil(n_ids / class_lm.PART) < n_ids / 50
+    assert sum(sum(r["n"]) for r in rows) == 2 * 201 * 40  # each word and end of text, with the one before it
+
+
+def test_lower_words_reads_words_as_defined():
+    texts = [None, "", " ", "The  END ", "\x0bÉté\x1cA\x85b\u2003C\x0c", "x" * 50, None, "a B " * 20]
+    want = [[w.encode().lower() for w in words(t)] for t in texts]
+    for size in (1, 30, 1 << 24):
+        parts = list(lower_words(pa.array(texts, pa.string()), size))
+        assert [t for p in parts for t in p.to_pylist()] == want
+    assert len(parts) == 1 and list(lower_words(pa.array([], pa.string()))) == []
